@@ -122,3 +122,22 @@ def user_profile(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) ->
         share(F.col("user_events"), F.col("user_sessions")).alias("user_avg_events"),
         *[f"user_{t}_count" for t in event_types],
     )
+
+
+def session_summary(events: DataFrame) -> DataFrame:
+    """Compact per-session facts many reports share.
+
+    One row per non-null ``user_session``: ``start_ts`` (earliest valid time, wall clock
+    UTC, null if none), ``rows`` (all rows, repeats counted), ``value`` (mean non-null
+    label, null if none or unlabelled), ``buys`` and ``carts`` (rows of exact type
+    ``buy`` / ``add_to_cart``).
+    """
+    ev = events.where(F.col("user_session").isNotNull())
+    value = F.avg(LABEL) if LABEL in events.columns else F.lit(None).cast("double")
+    return ev.groupBy("user_session").agg(
+        F.min(valid_time_ntz("event_time")).alias("start_ts"),
+        F.count(F.lit(1)).alias("rows"),
+        value.alias("value"),
+        F.count_if(F.col("event_type") == "buy").alias("buys"),
+        F.count_if(F.col("event_type") == "add_to_cart").alias("carts"),
+    )

@@ -26,9 +26,9 @@ def id_prefix_bucket(col: str, length: int = 4) -> Column:
     return F.substring(F.col(col), 1, length)
 
 
-def hour_bucket(ts_col: str) -> Column:
-    """Order-preserving bucket of a timestamp with nulls last: epoch hour, nulls at the top."""
-    hours = F.floor(F.unix_micros(F.col(ts_col).cast("timestamp")) / 3_600_000_000)
+def hour_bucket(ntz_col: str) -> Column:
+    """Order-preserving bucket of a ``TIMESTAMP_NTZ`` with nulls last: hours since 1970, nulls at the top."""
+    hours = F.timestamp_diff("HOUR", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col(ntz_col))
     return F.coalesce(hours, F.lit(2**62)).cast("bigint")
 
 

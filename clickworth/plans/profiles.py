@@ -112,3 +112,27 @@ SELECT f.*, per_session.prev_session_value FROM f LEFT JOIN per_session USING (u
 
 TEST_SESSION_FEATURES_SQL = f"""
 SELECT *, CAST(NULL AS DOUBLE) AS prev_session_value FROM ({_features_v1_sql("test_events", False)})"""
+
+_V2_COLUMNS = ("user_session, user_id, total_events, unique_products, unique_categories, \"view\", add_to_cart, "
+               "remove_from_cart, buy, session_duration_sec, events_per_sec, view_to_cart_rate, cart_to_buy_rate, "
+               "product_diversity, category_diversity, start_hour, start_day_of_week, start_month, {label}, "
+               "user_avg_events, user_view_count, user_add_to_cart_count, user_remove_from_cart_count, "
+               "user_buy_count, prev_session_value")
+
+# Training medians (DuckDB's median averages the two middle values) fill both splits.
+PREPARED_FEATURE_TABLES_SQL = f"""
+WITH tr AS ({SESSION_FEATURES_V2_SQL}), te AS ({TEST_SESSION_FEATURES_SQL}),
+m AS (SELECT median(session_duration_sec) AS m_d, median(events_per_sec) AS m_e, median(view_to_cart_rate) AS m_vc,
+             median(cart_to_buy_rate) AS m_cb, median(product_diversity) AS m_pd, median(category_diversity) AS m_cd,
+             median(user_avg_events) AS m_u, median(prev_session_value) AS m_p FROM tr),
+b AS (SELECT 'train' AS split, {_V2_COLUMNS.format(label="session_value")} FROM tr
+      UNION ALL
+      SELECT 'test', {_V2_COLUMNS.format(label="CAST(NULL AS DOUBLE) AS session_value")} FROM te)
+SELECT split, user_session, user_id, total_events, unique_products, unique_categories, "view", add_to_cart,
+       remove_from_cart, buy, ln(1 + greatest(0, coalesce(session_duration_sec, m_d))) AS session_duration_sec,
+       coalesce(events_per_sec, m_e) AS events_per_sec, coalesce(view_to_cart_rate, m_vc) AS view_to_cart_rate,
+       coalesce(cart_to_buy_rate, m_cb) AS cart_to_buy_rate, coalesce(product_diversity, m_pd) AS product_diversity,
+       coalesce(category_diversity, m_cd) AS category_diversity, start_hour, start_day_of_week, start_month,
+       session_value, coalesce(user_avg_events, m_u) AS user_avg_events, user_view_count, user_add_to_cart_count,
+       user_remove_from_cart_count, user_buy_count, coalesce(prev_session_value, m_p) AS prev_session_value
+FROM b, m"""

@@ -98,3 +98,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
+
+
+def input_signature(spark: SparkSession, *paths: str) -> str:
+    """Size and modification time of each input, so persisted state is never reused for changed data."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        status = fs.getFileStatus(hp)
+        parts.append(f"{fs.makeQualified(hp).toString()}:{fs.getContentSummary(hp).getLength()}:"
+                     f"{status.getModificationTime()}")
+    return "|".join(parts)

@@ -50,6 +50,26 @@ def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
                         else F.col(f.name) for f in schema.fields])
 
 
+def read_event_stream(spark: SparkSession, path: str, labelled: bool,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Structured Streaming read of Parquet event files with the declared schema.
+
+    ``path`` is a folder that receives files, or a single file (read through a one-file
+    glob, since the file source watches folders).
+    """
+    schema = TRAIN_EVENT_SCHEMA if labelled else TEST_EVENT_SCHEMA
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hp) and fs.getFileStatus(hp).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/[{name[0]}]{name[1:]}"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _project(reader.parquet(path), schema)
+
+
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """Read held-out session values (``user_session``, ``session_value``)."""
     return _project(spark.read.schema(LABEL_SCHEMA).parquet(path), LABEL_SCHEMA)

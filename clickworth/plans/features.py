@@ -26,6 +26,7 @@ from clickworth.functions.measures import EVENT_TYPES, log1p_floor
 from clickworth.operators.medians import exact_medians
 from clickworth.operators.ordered import id_prefix_bucket, lag_within_groups
 from clickworth.operators.profiles import LABEL, profile_from_aggregates, session_aggregates, user_profile
+from clickworth.runtime import reliable_checkpoint
 from clickworth.sources.events import EventTables
 
 # Columns filled with the training median before fitting.
@@ -121,6 +122,8 @@ def prepared_feature_tables(train_events: DataFrame, test_events: DataFrame, wit
         test = session_features_v1(test_events.drop(LABEL) if LABEL in test_events.columns
                                    else test_events, event_types)
     test = test.withColumn(LABEL, F.lit(None).cast("double")).select(*train.columns)
+    # the medians take two passes and the output a third: compute the training rows once
+    train = reliable_checkpoint(train)
     medians = train_medians(train, [c for c in FILL_COLUMNS if c in train.columns])
     both = (train.withColumn("split", F.lit("train"))
             .unionByName(test.withColumn("split", F.lit("test"))))

@@ -38,14 +38,10 @@ def _check_types(event_types: Sequence[str]) -> None:
         raise ValueError(f"event types collide with feature names: {clash}")
 
 
-def session_aggregates(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES,
-                       with_users: bool = False) -> DataFrame:
-    """Raw per-session measures: counts, time bounds, mean label and optionally the session's users.
+def session_aggregates(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Raw per-session measures: counts, time bounds and mean label.
 
     ``start_ts``/``end_ts`` are the earliest and latest valid times (wall clock, UTC).
-    With ``with_users`` the row also carries ``users`` (distinct non-null user ids) and
-    ``has_anonymous`` (a row with null user id exists), which lets the feature tables
-    fan a session out to its users without a second pass over the events.
     """
     _check_types(event_types)
     labelled = LABEL in events.columns
@@ -61,9 +57,6 @@ def session_aggregates(events: DataFrame, event_types: Sequence[str] = EVENT_TYP
     ]
     if labelled:
         aggs.append(F.avg(LABEL).alias(LABEL))
-    if with_users:
-        aggs += [F.collect_set("user_id").alias("users"),
-                 F.max(F.col("user_id").isNull()).alias("has_anonymous")]
     return ev.groupBy("user_session").agg(*aggs)
 
 

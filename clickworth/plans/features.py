@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from clickworth.functions.measures import EVENT_TYPES, log1p_floor
 from clickworth.operators.medians import exact_medians
 from clickworth.operators.ordered import id_prefix_bucket, lag_within_groups
-from clickworth.operators.profiles import LABEL, profile_from_aggregates, session_aggregates, user_profile
+from clickworth.operators.profiles import LABEL, session_profile, user_profile
 from clickworth.runtime import reliable_checkpoint
 from clickworth.sources.events import EventTables
 
@@ -40,17 +40,18 @@ def _user_columns(event_types: Sequence[str]) -> list[str]:
 
 
 def session_features_v1(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """Session profile fanned out to each (session, user) pair, with that user's activity."""
-    agg = session_aggregates(events, event_types, with_users=True)
-    users = F.when(F.col("has_anonymous"), F.concat(F.col("users"), F.array(F.lit(None).cast("string")))) \
-        .otherwise(F.col("users"))
-    prof = profile_from_aggregates(agg.withColumn("_users", users), event_types, keep=["_users"])
-    rows = prof.select("user_session", F.explode("_users").alias("user_id"),
-                       *[c for c in prof.columns if c not in ("user_session", "_users")])
+    """Session profile fanned out to each (session, user) pair, with that user's activity.
+
+    The pairs come from their own distinct aggregate and join the profile by session; both
+    aggregates stay hash-based (a set of users collected inside the profile aggregate would
+    force a sort-based aggregate).
+    """
+    prof = session_profile(events, event_types)
+    pairs = events.where(F.col("user_session").isNotNull()).select("user_session", "user_id").distinct()
     users_df = user_profile(events, event_types).select("user_id", *_user_columns(event_types))
     # one row per user on the right; a crawler's many rows on the left are split by AQE's skew join
-    out = rows.join(users_df, "user_id", "left")
-    session_cols = [c for c in prof.columns if c not in ("user_session", "_users")]
+    out = pairs.join(prof, "user_session").join(users_df, "user_id", "left")
+    session_cols = [c for c in prof.columns if c != "user_session"]
     return out.select("user_session", "user_id", *session_cols, *_user_columns(event_types))
 
 

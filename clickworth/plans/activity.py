@@ -213,3 +213,69 @@ user_value_summary_job = _job(user_value_summary)
 label_by_buy_count_job = _job(label_by_buy_count)
 session_size_distribution_job = _job(session_size_distribution)
 cart_abandonment_job = _job(cart_abandonment)
+
+
+def first_touch_paths(events: DataFrame) -> DataFrame:
+    """Sessions grouped by the order in which the four canonical event types first appear.
+
+    A session's path lists the types it contains ordered by their earliest valid time
+    (types seen only at invalid times last, ties by name), joined with '>', e.g.
+    ``view>add_to_cart>buy``.  Per path: sessions, sessions that bought, and the mean of the
+    sessions' mean labels.  Sessions without any canonical type are left out.
+    """
+    from clickworth.functions.measures import EVENT_TYPES
+    ev = events.where(F.col("user_session").isNotNull() & F.col("event_type").isin(*EVENT_TYPES))
+    firsts = ev.groupBy("user_session", "event_type").agg(F.min(valid_time_ntz("event_time")).alias("first_ts"))
+    # at most four rows per session: the list below is bounded
+    paths = firsts.groupBy("user_session").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("first_ts").isNull().alias("undated"), F.col("first_ts"), F.col("event_type")))).alias("steps"))
+    paths = paths.select("user_session", F.array_join(F.transform("steps", lambda s: s["event_type"]), ">")
+                         .alias("path"))
+    values = session_summary(events).select("user_session", "value", "buys")
+    return paths.join(values, "user_session").groupBy("path").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("buys") > 0).alias("buying_sessions"),
+        F.avg("value").alias("mean_value"))
+
+
+FIRST_TOUCH_PATHS_SQL = f"""
+WITH ev AS (SELECT *, {VALID_TS_SQL} AS ts FROM train_events
+            WHERE user_session IS NOT NULL AND event_type IN ('view', 'add_to_cart', 'remove_from_cart', 'buy')),
+f AS (SELECT user_session, event_type, min(ts) AS first_ts FROM ev GROUP BY 1, 2),
+p AS (SELECT user_session, string_agg(event_type, '>' ORDER BY first_ts IS NULL, first_ts, event_type) AS path
+      FROM f GROUP BY 1),
+s AS ({_SESSIONS_SQL})
+SELECT path, count(*) AS sessions, count(*) FILTER (WHERE buys > 0) AS buying_sessions, avg(value) AS mean_value
+FROM p JOIN s USING (user_session) GROUP BY path"""
+
+
+def category_value_share(events: DataFrame) -> DataFrame:
+    """Session value attributed to categories in proportion to each session's rows per category.
+
+    For every session with a mean label, its value is split over the categories of its rows
+    (rows without a category ignored) by row count.  Per category: sessions that carry it,
+    attributed value, and its share of all attributed value.
+    """
+    per_pair = events.where(F.col("user_session").isNotNull() & F.col("category_id").isNotNull()) \
+        .groupBy("user_session", "category_id").agg(F.count(F.lit(1)).alias("n"))
+    values = session_summary(events).where(F.col("value").isNotNull()).select("user_session", "value")
+    totals = per_pair.groupBy("user_session").agg(F.sum("n").alias("n_session"))
+    attributed = per_pair.join(totals, "user_session").join(values, "user_session").select(
+        "category_id", (F.col("value") * F.col("n") / F.col("n_session")).alias("part"))
+    per_cat = attributed.groupBy("category_id").agg(F.count(F.lit(1)).alias("sessions"),
+                                                    F.sum("part").alias("attributed_value"))
+    total = per_cat.agg(F.sum("attributed_value")).first()[0]
+    return per_cat.select("category_id", "sessions", "attributed_value",
+                          F.try_divide(F.col("attributed_value"), F.lit(total)).alias("value_share"))
+
+
+CATEGORY_VALUE_SHARE_SQL = f"""
+WITH pc AS (SELECT user_session, category_id, count(*) AS n FROM train_events
+            WHERE user_session IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT user_session, sum(n) AS n_session FROM pc GROUP BY 1),
+s AS ({_SESSIONS_SQL}),
+a AS (SELECT category_id, count(*) AS sessions, sum(value * n / n_session) AS attributed_value
+      FROM pc JOIN t USING (user_session) JOIN s USING (user_session) WHERE value IS NOT NULL GROUP BY 1)
+SELECT category_id, sessions, attributed_value, attributed_value / sum(attributed_value) OVER () AS value_share FROM a"""
+
+first_touch_paths_job = _job(first_touch_paths)
+category_value_share_job = _job(category_value_share)

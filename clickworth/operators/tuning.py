@@ -190,7 +190,7 @@ def run_search(spark: SparkSession, train: DataFrame, space: SearchSpace, folder
             history = [(t["params"], t["cv_mse"]) for t in finished.values()]
             start = max(finished, default=-1) + 1
             batch = min(parallelism, space.trials - len(finished))
-            points = propose_adaptive(space, history, rng, batch)
+            points = propose_adaptive(space, history, rng, batch, startup=max(2, space.trials // 2))
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 list(pool.map(lambda ip: run_one(*ip), [(start + k, p) for k, p in enumerate(points)]))
     else:

@@ -28,12 +28,13 @@ def finalize_submission(rows: DataFrame, prediction_col: str = "prediction") ->
 
 
 def write_submission_csv(submission: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV ``user_session,session_value`` with plain two-decimal values.
+    """Headered CSV ``user_session,session_value`` with plain two-decimal values, in session-id order.
 
-    Values go through ``decimal(38,2)`` so large ones never print with an exponent.
+    Values go through ``decimal(38,2)`` so large ones never print with an exponent.  The
+    order comes from a range-partitioned sort, so part files are in key order too.
     ``single_file`` gathers the output in one task; leave it off for large outputs.
     """
-    out = submission.select("user_session", F.col(LABEL).cast("decimal(38,2)").alias(LABEL))
+    out = submission.select("user_session", F.col(LABEL).cast("decimal(38,2)").alias(LABEL)).orderBy("user_session")
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)

@@ -38,15 +38,16 @@ def read_event_log(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
 def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """Read a headered CSV event log: every field as text, then cast by column name.
 
-    Empty fields become null.  Column order in the file does not matter.
+    Empty fields become null; all other text is kept exactly (no trimming).  Column order
+    in the file does not matter.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     schema = TRAIN_EVENT_SCHEMA if labelled else TEST_EVENT_SCHEMA
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select(*[F.try_cast(F.col(f.name), f.dataType).alias(f.name) if f.dataType != StringType()
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != StringType()
                         else F.col(f.name) for f in schema.fields])
 
 

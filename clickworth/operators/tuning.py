@@ -136,13 +136,20 @@ def propose_adaptive(space: SearchSpace, history: list[tuple[dict, float]], rng:
 
 
 def cross_val_mse(train: DataFrame, kind: str, params: dict, fold_col: str, folds: int,
-                  seed: int = 42, label: str = "session_value") -> tuple[float, list[float]]:
-    """Unweighted mean over folds of the MSE on fold f of a model fit on the other folds."""
+                  seed: int = 42, label: str = "session_value", parallelism: int | None = None) -> tuple[float, list[float]]:
+    """Unweighted mean over folds of the MSE on fold f of a model fit on the other folds.
+
+    The fold fits are independent Spark jobs and run concurrently (``parallelism``, all
+    folds by default).
+    """
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="mse")
-    per_fold = []
-    for f in range(folds):
+
+    def one(f: int) -> float:
         model = make_booster(kind, params, seed, label_col=label).fit(train.where(F.col(fold_col) != f))
-        per_fold.append(float(evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f)))))
+        return float(evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f))))
+
+    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
+        per_fold = list(pool.map(one, range(folds)))
     return float(np.mean(per_fold)), per_fold
 
 

@@ -55,15 +55,18 @@ def session_features_v1(events: DataFrame, event_types: Sequence[str] = EVENT_TY
     return out.select("user_session", "user_id", *session_cols, *_user_columns(event_types))
 
 
-def session_lag_by_id(rows: DataFrame) -> DataFrame:
+def session_lag_by_id(events: DataFrame) -> DataFrame:
     """Per session, the label of the user's previous session in id order (one lag per session).
 
-    Input: feature rows with ``user_session``, ``user_id`` and ``session_value``.  Each
-    user's sessions are ordered by id (byte order); when several users share a session,
-    the lag computed for the greatest user id is kept, even a null one.
+    Each user's distinct sessions are ordered by id (byte order) and carry their mean
+    label; when several users share a session, the lag computed for the greatest user id
+    is kept, even a null one.  Built from the events directly, so it needs only the
+    (user, session) pairs and one mean per session.
     """
-    pairs = rows.where(F.col("user_id").isNotNull()).select("user_id", "user_session", LABEL)
-    lagged = lag_within_groups(pairs, ["user_id"], [F.col("user_session").asc()],
+    pairs = events.where(F.col("user_id").isNotNull() & F.col("user_session").isNotNull()) \
+        .select("user_id", "user_session").distinct()
+    values = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(F.avg(LABEL).alias(LABEL))
+    lagged = lag_within_groups(pairs.join(values, "user_session"), ["user_id"], [F.col("user_session").asc()],
                                F.struct("user_session"), [LABEL], id_prefix_bucket("user_session"))
     return lagged.groupBy("user_session").agg(
         F.max_by(f"prev_{LABEL}", "user_id").alias("prev_session_value"))
@@ -74,8 +77,7 @@ def session_features_v2(events: DataFrame, event_types: Sequence[str] = EVENT_TY
     rows = session_features_v1(events, event_types)
     if LABEL not in rows.columns:
         return rows.withColumn("prev_session_value", F.lit(None).cast("double"))
-    lags = session_lag_by_id(rows)
-    return rows.join(lags, "user_session", "left").select(*rows.columns, "prev_session_value")
+    return rows.join(session_lag_by_id(events), "user_session", "left").select(*rows.columns, "prev_session_value")
 
 
 def test_session_features(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:

@@ -76,9 +76,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def code_fingerprint() -> str:
+    """Digest of the library's source files, so state written by other code is never reused."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:12]
+
+
 def run_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
-    """Stable folder for one job's persisted state, keyed by its inputs and settings."""
-    digest = hashlib.sha1("|".join(str(p) for p in key_parts).encode()).hexdigest()[:16]
+    """Stable folder for one job's persisted state, keyed by its inputs, settings and the code."""
+    digest = hashlib.sha1("|".join(str(p) for p in (*key_parts, code_fingerprint())).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/clickworth/{job}/{digest}"
 
 

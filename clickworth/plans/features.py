@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickworth.functions.measures import EVENT_TYPES, log1p_floor
+from clickworth.operators.joins import skew_split_join
 from clickworth.operators.medians import exact_medians
 from clickworth.operators.ordered import id_prefix_bucket, lag_within_groups
 from clickworth.operators.profiles import LABEL, session_profile, user_profile
@@ -44,13 +45,14 @@ def session_features_v1(events: DataFrame, event_types: Sequence[str] = EVENT_TY
 
     The pairs come from their own distinct aggregate and join the profile by session; both
     aggregates stay hash-based (a set of users collected inside the profile aggregate would
-    force a sort-based aggregate).
+    force a sort-based aggregate).  User features join through :func:`skew_split_join`, so
+    a user owning a large share of all sessions is joined map-side, not in one task.
     """
     prof = session_profile(events, event_types)
     pairs = events.where(F.col("user_session").isNotNull()).select("user_session", "user_id").distinct()
-    users_df = user_profile(events, event_types).select("user_id", *_user_columns(event_types))
-    # one row per user on the right; a crawler's many rows on the left are split by AQE's skew join
-    out = pairs.join(prof, "user_session").join(users_df, "user_id", "left")
+    # user_sessions is exactly the number of (session, user) rows each user will meet
+    users_df = user_profile(events, event_types).select("user_id", "user_sessions", *_user_columns(event_types))
+    out = skew_split_join(pairs.join(prof, "user_session"), users_df, "user_id", "user_sessions", "left")
     session_cols = [c for c in prof.columns if c != "user_session"]
     return out.select("user_session", "user_id", *session_cols, *_user_columns(event_types))
 

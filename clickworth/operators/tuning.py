@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,17 +136,18 @@ def propose_adaptive(space: SearchSpace, history: list[tuple[dict, float]], rng:
     return out
 
 
-def cross_val_mse(train: DataFrame, kind: str, params: dict, fold_col: str, folds: int,
-                  seed: int = 42, label: str = "session_value", parallelism: int | None = None) -> tuple[float, list[float]]:
-    """Unweighted mean over folds of the MSE on fold f of a model fit on the other folds.
+def cross_val_mse_of(train: DataFrame, estimator: Estimator, fold_col: str, folds: int,
+                     label: str = "session_value", prediction_col: str = "prediction",
+                     parallelism: int | None = None) -> tuple[float, list[float]]:
+    """Unweighted mean over folds of the MSE on fold f of ``estimator`` fit on the other folds.
 
-    The fold fits are independent Spark jobs and run concurrently (``parallelism``, all
-    folds by default).
+    Works with any MLlib regressor.  The fold fits are independent Spark jobs and run
+    concurrently (``parallelism``, all folds by default).
     """
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="mse")
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol=prediction_col, metricName="mse")
 
     def one(f: int) -> float:
-        model = make_booster(kind, params, seed, label_col=label).fit(train.where(F.col(fold_col) != f))
+        model = estimator.copy().fit(train.where(F.col(fold_col) != f))
         return float(evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f))))
 
     with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
@@ -153,6 +155,13 @@ def cross_val_mse(train: DataFrame, kind: str, params: dict, fold_col: str, fold
     return float(np.mean(per_fold)), per_fold
 
 
+def cross_val_mse(train: DataFrame, kind: str, params: dict, fold_col: str, folds: int,
+                  seed: int = 42, label: str = "session_value", parallelism: int | None = None) -> tuple[float, list[float]]:
+    """:func:`cross_val_mse_of` for one booster profile and one point of its search space."""
+    return cross_val_mse_of(train, make_booster(kind, params, seed, label_col=label), fold_col, folds, label,
+                            parallelism=parallelism)
+
+
 @dataclass
 class SearchResult:
     trials: DataFrame

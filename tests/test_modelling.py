@@ -129,3 +129,24 @@ def test_booster_search_and_oof_properties(spark, tables, tmp_path):
     a = oof[oof.fold == 0].set_index(["user_session", "user_id"]).leaf_limited_oof.sort_index()
     b = oof2[oof2.fold == 0].set_index(["user_session", "user_id"]).leaf_limited_oof.sort_index()
     assert np.allclose(a.to_numpy(), b.to_numpy())
+
+
+def test_cross_validation_plumbing_with_a_linear_model(spark, tables):
+    """The same folds, fits and unweighted fold mean as the normal-equation path, with MLlib's
+    unpenalised least squares standing in for a booster (full-rank features only)."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from clickworth.operators.linear import fit_leave_one_fold_out, predict_by_fold
+    from clickworth.operators.tuning import cross_val_mse_of
+
+    feats = ["total_events", "view", "buy", "add_to_cart", "session_duration_sec"]
+    data = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep") \
+        .transform(tables.train.drop("features").na.fill(-1.0, subset=feats))
+    lr = LinearRegression(labelCol="session_value", solver="normal", regParam=0.0, standardization=False)
+    mean, per_fold = cross_val_mse_of(data, lr, "cfold", 5)
+    fits = fit_leave_one_fold_out(data, feats, "session_value", "cfold")
+    want = data.select("cfold", ((predict_by_fold(fits, "cfold") - F.col("session_value")) ** 2).alias("e")) \
+        .groupBy("cfold").agg(F.avg("e").alias("mse")).orderBy("cfold").collect()
+    assert per_fold == pytest.approx([r["mse"] for r in want], rel=1e-6)
+    assert mean == pytest.approx(np.mean([r["mse"] for r in want]), rel=1e-6)

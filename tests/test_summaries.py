@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickworth.plans import features as FE
 from clickworth.plans import profiles as P
@@ -44,10 +43,6 @@ def test_submission_csv_has_no_exponent(spark, tmp_path):
     assert "12345678.90" in text and "E" not in text
 
 
-def _exact_distinct(data_dir, group_sql):
-    return duckdb_frame(group_sql, data_dir)
-
-
 def test_approx_daily_distinct_users_within_5pct(spark, data_dir):
     from clickworth.functions.times import VALID_TS_SQL
     got = SM.approx_daily_distinct_users_job(spark, data_dir).toPandas()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickworth.functions.measures import EVENT_TYPES
 from clickworth.functions.times import VALID_TS_SQL, valid_time, valid_time_ntz
+from clickworth.operators.joins import skew_split_join
 from clickworth.sources.events import EVENT_COLUMNS, LABEL, EventTables
 
 # Documented id forms (whole value, ASCII digits).
@@ -125,10 +126,13 @@ def train_test_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
              .unionByName(test.select("user_id", F.lit(False).alias("_tr")))
              .where(F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.max("_tr").alias("tr"), F.max(~F.col("_tr")).alias("te")))
-    returning = users.where(F.col("tr") & F.col("te")).select("user_id")
     test_pairs = test.where(F.col("user_session").isNotNull() & F.col("user_id").isNotNull()) \
         .select("user_session", "user_id").distinct()
-    sessions_of_returning = test_pairs.join(returning, "user_id").agg(F.count_distinct("user_session"))
+    # returning users weighted by their test sessions: a heavy user is split off the shuffle join
+    weights = test_pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_pairs"))
+    returning = users.where(F.col("tr") & F.col("te")).select("user_id").join(weights, "user_id")
+    sessions_of_returning = skew_split_join(test_pairs, returning, "user_id", "_pairs", "inner") \
+        .agg(F.count_distinct("user_session"))
     return _one_row(
         [sess.agg(F.count_if(F.col("tr") & F.col("te"))),
          users.agg(F.count_if(F.col("te"))),

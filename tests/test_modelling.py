@@ -150,3 +150,12 @@ def test_cross_validation_plumbing_with_a_linear_model(spark, tables):
         .groupBy("cfold").agg(F.avg("e").alias("mse")).orderBy("cfold").collect()
     assert per_fold == pytest.approx([r["mse"] for r in want], rel=1e-6)
     assert mean == pytest.approx(np.mean([r["mse"] for r in want]), rel=1e-6)
+
+
+def test_booster_holdout_report(spark, tables, data_root):
+    from clickworth.sources.events import EventTables
+    labels = EventTables(f"{data_root}/sf0.001").labels(spark)
+    rows = {r["model"]: r for r in M.booster_holdout_report(spark, tables, labels, {"leaf_limited": TINY}).collect()}
+    assert set(rows) == {"leaf_limited", "blend"}
+    scored = tables.test.select("user_session").distinct().join(labels, "user_session").count()
+    assert all(r["scored"] == scored and math.isfinite(r["mse"]) and r["mse"] > 0 for r in rows.values())

@@ -68,8 +68,8 @@ def _space(kind: str, trials: int, **ranges) -> SearchSpace:
     return SearchSpace(kind, params, trials)
 
 
-# The original search spaces: documented version (three models) and first version (two models).
-REFERENCE_V2 = {
+# The full search spaces: documented version (three models) and first version (two models).
+FULL_V2 = {
     "leaf_limited": _space("leaf_limited", 100, trees=(300, 1000), learning_rate=(0.01, 0.05), leaves=(30, 80),
                            depth=(8, 15)),
     "subsampled": _space("subsampled", 100, trees=(300, 1000), learning_rate=(0.01, 0.05), depth=(8, 15),
@@ -77,7 +77,7 @@ REFERENCE_V2 = {
     "regularized": _space("regularized", 75, trees=(300, 1000), learning_rate=(0.01, 0.05), depth=(6, 10),
                           leaf_penalty=(0.01, 1.0)),
 }
-REFERENCE_V1 = {
+FULL_V1 = {
     "leaf_limited": _space("leaf_limited", 30, trees=(200, 800), learning_rate=(0.01, 0.05), leaves=(25, 60),
                            depth=(6, 12)),
     "subsampled": _space("subsampled", 20, trees=(200, 800), learning_rate=(0.01, 0.05), depth=(6, 12),

@@ -46,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from `list`, a data folder and an output path")
     spark = build_session(master=args.master)
     result = registry[args.job](spark, args.data_dir)
+    if args.format == "csv" and result.columns == ["user_session", "session_value"]:
+        submission.write_submission_csv(result, args.output)
+        return 0
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

@@ -19,9 +19,9 @@ def sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | np.roll(text, -i)
+    order = np.argsort(key)
     length = 8
     while True:
-        order = np.argsort(key)
         ranked = key[order]
         new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
         if length >= depth or new[-1] == n - 1:
@@ -29,6 +29,7 @@ def sorted_rotations(text: np.ndarray, depth: int) -> np.ndarray:
         rank = np.empty(n, np.uint64)
         rank[order] = new
         key = rank << np.uint64(32) | np.roll(rank, -length)
+        order = order[np.argsort(key[order], kind="stable")]  # nearly sorted already
         length *= 2
 
 
@@ -39,20 +40,21 @@ def repeated_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     """
     order = sorted_rotations(text, length + 1)
     transform = text[order - 1]
-    tails = np.argsort(transform, kind="stable").astype(np.int32)  # place of each rotation's tail
+    tails = np.argsort(transform, kind="stable")  # place of each rotation's tail
     first = transform[tails]
     cut = np.concatenate([[True], first[1:] != first[:-1]])
     together = np.flatnonzero(~cut)
     low, high = tails[together - 1], tails[together]
-    fresh = cut.copy()
-    for _ in range(length - 1):
+    fresh = cut.astype(np.int32)
+    for level in range(1, length):
         before = np.cumsum(fresh, dtype=np.int32)
-        parted = before[low] != before[high]
-        if not parted.any():
+        parted = together[before[low] != before[high]]
+        if not len(parted):
             break
-        fresh[:] = False
-        fresh[together[parted]] = True
-        cut |= fresh
-        stay = ~parted
-        together, low, high = together[stay], low[stay], high[stay]
+        fresh[:] = 0
+        fresh[parted] = 1
+        cut[parted] = True
+        if level % 8 == 0:  # what is cut may stay in the lists: it is only cut again
+            stay = ~cut[together]
+            together, low, high = together[stay], low[stay], high[stay]
     return order, np.cumsum(cut)

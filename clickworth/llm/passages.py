@@ -2,11 +2,11 @@
 
 Strings are compared across the whole corpus without gathering it:
 
-1. Anchors.  In every run of 100 bytes, the 16-byte piece with the smallest hash is an anchor.
-   Equal runs have equal anchors at equal places, so only texts around a common anchor need to
-   be compared.
-2. Equal surroundings.  Where the bytes around an anchor that its runs can reach are equal too,
-   all runs repeat; only the first place of each distinct surrounding is left to look at.
+1. Anchors.  In every run of 100 bytes, the 16-byte piece with the smallest hash is its anchor.
+   Equal runs have equal anchors at equal places, so only runs with a common anchor need to be
+   compared.  Neighbouring runs mostly share theirs, about 40 to an anchor.
+2. Equal surroundings.  Where the bytes that all runs of an anchor span are equal too, all of them
+   repeat; only the first place of each distinct surrounding is left to look at.
 3. Different surroundings of one anchor are where repeats begin, end or were edited.
    Those short texts are cut out, and the Burrows-Wheeler transform of a block of them
    shows which runs occur earlier (``intervals``).
@@ -30,13 +30,15 @@ from clickworth.runtime import reliable_checkpoint
 
 LENGTH = 100
 PIECE = 16
-REACH = LENGTH - PIECE  # a run that holds an anchor starts at most this far before it
-CHUNK_BYTES = 1 << 20
-BLOCK_BYTES = 4 << 20
+RUNS = LENGTH - PIECE + 1  # an anchor serves at most this many runs
+CHUNK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 17
 NO_ID = -(2**63)
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                                0x85EBCA77C2B2AE63)]
 
+# A place is tag << 32 | start, where the tag of a text tells apart rows with one doc_id.
+# An anchor's ``at`` is the place of its first run << 7 | number of further runs.
 ANCHOR = "key bigint, around bigint, id bigint, at bigint"
 RANGE = "key bigint, id bigint, at bigint, starts int"
 
@@ -46,20 +48,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each run of ``width`` values."""
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbouring values."""
     done = 1
     while 2 * done <= width:
-        values = pick(values[:-done], values[done:])
+        values = np.minimum(values[:-done], values[done:])
         done *= 2
-    return pick(values[:len(values) - width + done], values[width - done:]) if done < width else values
+    return np.minimum(values[:len(values) - width + done], values[width - done:]) if done < width else values
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, position, hash and hash of the surroundings of every anchor."""
-    sizes = np.array([len(t) for t in texts])
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Text number, first run, number of runs, hash and hash of the surroundings of every anchor."""
+    sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
-    starts = ends - sizes
+    n = int(ends[-1]) if len(ends) else 0
+    if n < LENGTH:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     data = np.frombuffer(b"".join(texts) + bytes(64), np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         data = data[:-width] | data[width:] << np.uint64(8 * width)
@@ -67,23 +71,22 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     for width in (8, 16, 32):
         h = hashed[width]
         hashed[2 * width] = _mixed(h[:-width] * _ODD[1] + h[width:])
-    pieces = hashed[PIECE]
-    n = int(ends[-1]) if len(ends) else 0
-    small = np.maximum(pieces[:n] >> np.uint64(33), 1).astype(np.uint32)
-    if n < LENGTH:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-    lowest = _sliding(small, REACH + 1, np.minimum)[:n - LENGTH + 1]  # of each run of LENGTH bytes
+    pieces = hashed[PIECE][:n - PIECE + 1]
+    # smallest piece of each run and, of equal ones, the first
+    anchor = _smallest(pieces >> np.uint64(32) << np.uint64(32) | np.arange(len(pieces), dtype=np.uint64), RUNS)
+    inside = np.ones(len(anchor), bool)
     for end in ends[:-1]:
-        lowest[max(0, end - LENGTH + 1):end] = 0  # no run crosses the end of a text
-    padded = np.concatenate([np.zeros(REACH, np.uint32), lowest, np.zeros(REACH, np.uint32)])
-    where = np.flatnonzero(_sliding(padded, REACH + 1, np.maximum) == small[:n - PIECE + 1])
-    text = np.searchsorted(ends, where, side="right")
-    left = np.maximum(where - REACH, starts[text])
-    width = np.minimum(where + LENGTH, ends[text]) - left
-    around = _mixed((where - left).astype(np.uint64) * _ODD[3] + width.astype(np.uint64))
+        inside[max(0, end - LENGTH + 1):end] = False  # no run crosses the end of a text
+    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1])])
+    first = np.flatnonzero(new)
+    runs = np.diff(np.append(first, len(anchor)))[inside[first]]
+    first = first[inside[first]]
+    where = (anchor[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    text = np.searchsorted(ends, first, side="right")
+    around = _mixed((where - first).astype(np.uint64) * _ODD[3] + runs.astype(np.uint64))
     for i in range(4):  # four overlapping pieces of 64 bytes cover the surroundings
-        around = _mixed(around * _ODD[2] + hashed[64][left + (width - 64) * i // 3])
-    return text, where - starts[text], pieces[where], around
+        around = _mixed(around * _ODD[2] + hashed[64][first + (runs - 1 + LENGTH - 64) * i // 3])
+    return text, first - (ends - sizes)[text], runs, pieces[where], around
 
 
 def _ranges(ids: np.ndarray, at: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
@@ -114,21 +117,20 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         found = []
         for a, b in chunks([len(t) for t in texts], CHUNK_BYTES):
-            text, position, key, around = anchors(texts[a:b])
-            found.append((text + a, position, key, around))
-        text, position, key, around = (np.concatenate(x) for x in zip(*found, strict=True))
+            text, *rest = anchors(texts[a:b])
+            found.append((text + a, *rest))
+        if not found:
+            continue
+        text, start, runs, key, around = (np.concatenate(x) for x in zip(*found, strict=True))
         key &= ~np.uint64(1)
-        doc, at = ids[text], tags[text] << 32 | position
+        doc, at = ids[text], (tags[text] << 32 | start) << 7 | runs - 1
         both = _mixed(key) ^ around
         order = np.lexsort((at, doc, both))
         new = np.concatenate([[True], both[order][1:] != both[order][:-1]])[:len(order)]
         again = order[~new]
-        start = np.maximum(position[again] - REACH, 0)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        starts = np.minimum(position[again], sizes[text[again]] - LENGTH) - start + 1
         original = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))][~new]
-        other = (doc[again] != doc[original]) | (at[again] != at[original])  # a repeated row is no earlier text
-        repeats = _ranges(doc[again][other], (tags[text[again]] << 32 | start)[other], starts[other])
+        again = again[(doc[again] != doc[original]) | (at[again] != at[original])]  # a repeated row is no earlier text
+        repeats = _ranges(doc[again], at[again] >> 7, runs[again])
         r_id, r_at, r_starts = _columns(repeats, "id", "at", "starts")
         kept = order[new]
         yield pa.RecordBatch.from_arrays([
@@ -158,9 +160,7 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         new = np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])
         first = rows[:, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
         again = ~new & (first[2:] != rows[2:]).any(axis=0)
-        position = rows[3, again] & 0xFFFFFFFF
-        start = np.maximum(position - REACH, 0)
-        yield _ranges(rows[2, again], rows[3, again] - position + start, position - start + 1)
+        yield _ranges(rows[2, again], rows[3, again] >> 7, (rows[3, again] & 127) + 1)
         heads = rows[:, new]
         same = heads[0, 1:] == heads[0, :-1]
         tell = np.concatenate([[False], same]) | np.concatenate([same, [False]])
@@ -173,41 +173,40 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each listed anchor, with the place where they begin."""
+    """The bytes that the runs of each listed anchor span, with their place."""
     for batch in batches:
-        texts, places = batch.column("text").cast(pa.binary()), batch.column("places").to_pylist()
+        texts = batch.column("row").field("text").cast(pa.binary())
         keys, ids, starts, parts = [], [], [], []
-        for text, own, id_, tag in zip(texts, places, *_columns(batch, "id", "tag"), strict=True):
+        for text, own, id_ in zip(texts, batch.column("places").to_pylist(), *_columns(batch, "id"), strict=True):
             raw = text.as_py()
             for place in own:
-                at = place["at"] & 0xFFFFFFFF
-                start = max(at - REACH, 0)
+                start = place["at"] >> 7 & 0xFFFFFFFF
                 keys.append(place["key"])
                 ids.append(id_)
-                starts.append(int(tag) << 32 | start)
-                parts.append(raw[start:at + LENGTH])
+                starts.append(place["at"] >> 7)
+                parts.append(raw[start:start + (place["at"] & 127) + LENGTH])
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64()),
                                           pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
                                          names=["key", "id", "at", "part"])
 
 
-def repeated_starts(ids: np.ndarray, at: np.ndarray, parts: list[bytes]) -> np.ndarray:
-    """Numbers of (part, offset) pairs, flattened over all bytes, whose run occurs at an earlier place."""
-    sizes = np.array([len(p) for p in parts])
-    part = np.repeat(np.arange(len(parts)), sizes)
+def repeated_starts(ids: np.ndarray, at: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Part number and offset of every run in the parts laid end to end in ``data`` that occurs at an earlier place."""
+    part = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     offset = np.arange(len(part)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order, group = repeated_groups(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
+    by_document = np.lexsort((at, ids))
+    new = (np.diff(ids[by_document], prepend=0) != 0) | (np.diff(at[by_document] >> 32, prepend=0) != 0)
+    document = np.empty(len(ids), np.int64)
+    document[by_document] = np.cumsum(new)
+    place = (document << 32 | at & 0xFFFFFFFF)[part] + offset
+    order, group = repeated_groups(data, LENGTH)
     whole = (offset + LENGTH <= sizes[part])[order]
     order, group = order[whole], group[whole]
-    same = group[1:] == group[:-1]
-    several = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-    order, group = order[several], group[several]
-    doc, place = ids[part[order]], at[part[order]] + offset[order]
-    by = np.lexsort((place, doc, group))
-    order, group, doc, place = order[by], group[by], doc[by], place[by]
-    head = np.concatenate([[True], group[1:] != group[:-1]])[:len(group)]
-    first = np.maximum.accumulate(np.where(head, np.arange(len(group)), 0))
-    return order[(doc != doc[first]) | (place != place[first])]
+    head = np.flatnonzero(np.diff(group, prepend=-1))
+    place = place[order]
+    earliest = np.minimum.reduceat(place, head) if len(head) else place
+    later = order[place != np.repeat(earliest, np.diff(np.append(head, len(place))))]
+    return part[later], offset[later]
 
 
 def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,16 +216,14 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def search(rows: pa.Table) -> pa.RecordBatch:
         ids, at = (rows.column(n).to_numpy() for n in ("id", "at"))
         parts = rows.column("part").to_pylist()
-        found = repeated_starts(ids, at, parts)
-        ends = np.cumsum([len(p) for p in parts])
-        part = np.searchsorted(ends, found, side="right")
-        place = at[part] + found - (ends[part] - np.array([len(parts[i]) for i in part], np.int64))
-        return _ranges(ids[part], place, np.ones(len(found), np.int64))
+        part, offset = repeated_starts(ids, at, np.array([len(p) for p in parts], np.int64),
+                                       np.frombuffer(b"".join(parts), np.uint8))
+        return _ranges(ids[part], at[part] + offset, np.ones(len(part), np.int64))
 
     size = 0
     for batch in batches:
-        for start in range(0, batch.num_rows, 2000):
-            held.append(batch.slice(start, 2000))
+        for start in range(0, batch.num_rows, 500):
+            held.append(batch.slice(start, 500))
             size += held[-1].column("part").nbytes
             if size < BLOCK_BYTES:
                 continue
@@ -241,22 +238,29 @@ def _compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield search(pa.Table.from_batches(held))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Ranges of starts of repeated runs in ``docs`` (``id``, ``tag``, ``text``): id, tag, start, starts."""
-    long = docs.where(F.octet_length("text") >= LENGTH)
-    places = (long.mapInArrow(_find_anchors, ANCHOR)
+def _with_ranges(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (as struct ``row``) with the ranges of repeated runs in its text.
+
+    Both joins below take the documents in the same form, so Spark shuffles the texts once.
+    """
+    keyed = docs.select(F.struct("*").alias("row"),
+                        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"),
+                        F.xxhash64("text").bitwiseAND(0xFFFFFF).alias("tag"))
+    places = (keyed.select("id", "tag", F.col("row.text").alias("text")).where(F.octet_length("text") >= LENGTH)
+              .mapInArrow(_find_anchors, ANCHOR)
               .repartition("key").sortWithinPartitions("key", "around", "id", "at")
               .mapInArrow(_compare_surroundings, RANGE))
     places = reliable_checkpoint(places)
-    tag = F.shiftright("at", 32).alias("tag")
     # one list per document: as many places as the document has anchors at most
-    edges = (places.where("key is not null").groupBy("id", tag)
+    edges = (places.where("key is not null").groupBy("id", F.shiftright("at", 39).alias("tag"))
              .agg(F.collect_list(F.struct("key", "at")).alias("places")))
-    parts = (long.join(edges, ["id", "tag"]).select("id", "tag", "text", "places")
+    parts = (keyed.join(edges, ["id", "tag"]).select("row", "id", "places")
              .mapInArrow(_cut_out, "key bigint, id bigint, at bigint, part binary"))
     edited = parts.repartition("key").sortWithinPartitions("key").mapInArrow(_compare_parts, RANGE)
-    return (places.where("key is null").unionByName(edited)
-            .select("id", tag, F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"), "starts"))
+    ranges = (places.where("key is null").unionByName(edited)
+              .groupBy("id", F.shiftright("at", 32).alias("tag"))
+              .agg(F.collect_list(F.struct(F.col("at").bitwiseAND(0xFFFFFFFF).alias("start"), "starts")).alias("ranges")))
+    return keyed.join(ranges, ["id", "tag"], "left").select("row", "ranges")
 
 
 def repeated_bytes(size: int, ranges: list[dict]) -> np.ndarray:
@@ -268,16 +272,6 @@ def repeated_bytes(size: int, ranges: list[dict]) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
-def _with_ranges(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` (as struct ``row``) with its text and the ranges found in it."""
-    keyed = docs.select(
-        F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"),
-        F.xxhash64("text").bitwiseAND(0x7FFFFFFF).alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = (repeated_ranges(keyed.select("id", "tag", "text")).groupBy("id", "tag")
-              .agg(F.collect_list(F.struct("start", "starts")).alias("ranges")))
-    return keyed.join(ranges, ["id", "tag"], "left")
-
-
 def _digest(text: bytes, ranges: list[dict]) -> tuple[int, int, int, str]:
     gone = repeated_bytes(len(text), ranges)
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -304,14 +298,14 @@ def passage_digests(docs: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string>")
     def digest(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = [_digest(t.as_py(), r.as_py() or []) for t, r in zip(texts.cast(pa.binary()), ranges, strict=True)]
+        rows = [_digest(t.as_py() or b"", r.as_py() or []) for t, r in zip(texts.cast(pa.binary()), ranges, strict=True)]
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
         columns = list(zip(*rows, strict=True)) or [()] * 4
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                           names=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     found = _with_ranges(docs.select("doc_id", "text"))
-    return (found.select(F.col("row.doc_id").alias("doc_id"), digest.asNondeterministic()("text", "ranges").alias("d"))
+    return (found.select(F.col("row.doc_id").alias("doc_id"), digest.asNondeterministic()("row.text", "ranges").alias("d"))
             .select("doc_id", "d.*"))
 
 
@@ -322,18 +316,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("string")
     def remaining(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return pa.array([_remaining(t.as_py(), r.as_py()) for t, r in zip(texts.cast(pa.binary()), ranges, strict=True)],
-                        pa.string())
+        return pa.array([_remaining(t.as_py(), r.as_py()) if r.is_valid else None
+                         for t, r in zip(texts.cast(pa.binary()), ranges, strict=True)], pa.string())
 
-    found = _with_ranges(docs)
-    cut = found.where("ranges is not null").select("row", remaining.asNondeterministic()("text", "ranges").alias("left"))
-    whole = found.where("ranges is null").select("row.*")
+    found = _with_ranges(docs).select("row", remaining.asNondeterministic()("row.text", "ranges").alias("left"))
+    changed = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
 
     def column(name: str) -> Column:
-        values = {"text": F.col("left"), "n_chars": F.length("left").cast("bigint")}
-        return values.get(name, F.col("row")[name]).alias(name)
+        value = F.col("row")[name]
+        return (F.when(F.col("left").isNull(), value).otherwise(changed[name]) if name in changed else value).alias(name)
 
-    return whole.unionByName(cut.where("left <> ''").select(*[column(c) for c in docs.columns]))
+    return found.where("left is null or left <> ''").select(*[column(c) for c in docs.columns])
 
 
 def passage_digests_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,11 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworth.llm.tables import documents
+from clickworth.llm.tables import chunks, documents
 
 SPACE = "▁"
 PART = 16_384
 STRETCH = 32
+CHUNK_CHARS = 2_000_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -205,41 +206,43 @@ def encode(v: Vocabulary, texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def total_score(v: Vocabulary, texts: list[str]) -> np.ndarray:
-    """Best score of each text."""
-    out = np.zeros(len(texts))
-    for i, text in enumerate(texts):
-        lattice = Lattice(v, stretches(v, text))
-        out[i] = lattice.best[lattice.start + lattice.sizes].sum()
-    return out
-
-
 def decode(v: Vocabulary, ids: np.ndarray) -> str:
     """Text of piece ids, with ``SPACE`` for blanks."""
     return b"".join(map(v.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def part_transfer(v: Vocabulary, text: str, size: int) -> np.ndarray:
-    """Matrix of a whole part: ``text`` is its ``size`` characters and what follows them.
+def part_transfers(v: Vocabulary, texts: list[str], sizes: list[int]) -> np.ndarray:
+    """Matrix of each whole part: a text is the part's ``size`` characters and what follows them.
 
-    Between the first and the last word that ends inside, no state matters, so the matrix is a sum of
-    what comes before, between and after; a part without such words multiplies out its stretches.
+    Entries may miss an amount that is the same for the whole matrix, which favours no state.  So
+    between the first and the last word end near the borders nothing needs to be scored; a part
+    without word ends there multiplies out its stretches.
     """
     states = v.longest
-    closed = [m.start() for m in _WORD.finditer(text) if states <= m.start() <= size] if v.words_close else []
-    if not closed:
+    out = np.full((len(texts), states, states), -np.inf)
+    strings, easy = [], []
+    for i, (text, size) in enumerate(zip(texts, sizes, strict=True)):
+        near = 8 * STRETCH
+        first = next((m.start() for m in _WORD.finditer(text, 0, near) if m.start() >= states), None)
+        last = max((m.start() for m in _WORD.finditer(text, max(size - near, 0), size) if m.start() > size - near),
+                   default=None)
+        if v.words_close and first is not None and last is not None and first <= last:
+            easy.append((i, size - last, min(states, len(text) - size + 1)))
+            strings += [*(text[d:first] for d in range(states)), text[last:size + states - 1]]
+            continue
         cuts = [*range(0, max(size - STRETCH, 1), STRETCH), size]
         matrices = transfers(v, text, cuts)
         while len(matrices) > 1:
             even = len(matrices) // 2 * 2
             matrices = np.concatenate([combine(matrices[:even:2], matrices[1:even:2]), matrices[even:]])
-        return matrices[0]
-    first, last = closed[0], closed[-1]
-    before = total_score(v, [text[d:first] for d in range(states)])
-    after = np.full(states, -np.inf)
-    ends = range(min(states, len(text) - size + 1))
-    after[:len(ends)] = total_score(v, [text[last:size + e] for e in ends])
-    return before[:, None] + total_score(v, [text[first:last]])[0] + after
+        out[i] = matrices[0]
+    lattice = Lattice(v, strings)
+    for n, (i, at, ends) in enumerate(easy):
+        rows = slice(n * (states + 1), n * (states + 1) + states)
+        before = lattice.best[lattice.start[rows] + lattice.sizes[rows]]
+        after = lattice.best[lattice.start[rows.stop] + at:][:ends]
+        out[i, :, :ends] = before[:, None] + after
+    return out
 
 
 def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> DataFrame:
@@ -261,8 +264,10 @@ def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> Data
 
     @F.arrow_udf("array<double>")
     def transfer(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-        return pa.array([part_transfer(v, t.as_py(), s.as_py()).ravel() for t, s in zip(texts, sizes, strict=True)],
-                        pa.list_(pa.float64()))
+        found, lengths = [], sizes.to_pylist()
+        for a, b in chunks(lengths, CHUNK_CHARS):
+            found += part_transfers(v, texts[a:b].to_pylist(), lengths[a:b]).reshape(b - a, -1).tolist()
+        return pa.array(found, pa.list_(pa.float64()))
 
     @F.arrow_udf("array<int>")
     def scan(matrices: pa.Array) -> pa.Array:
@@ -274,16 +279,17 @@ def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> Data
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t[a:n + b] for t, a, n, b in zip(*(batch.column(c).to_pylist() for c in (
-                "text", "enter", "size", "leave")), strict=True)]
-            ids = encode(v, texts)
-            same = [decode(v, i) == t for i, t in zip(ids, texts, strict=True)]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)), pa.array(same, pa.bool_())],
-                names=["doc_id", "part", "pieces", "decoded"])
+            for a, b in chunks(batch.column("size").to_pylist(), CHUNK_CHARS):
+                rows = batch.slice(a, b - a)
+                texts = [t[enter:size + leave] for t, enter, size, leave in zip(*(
+                    rows.column(c).to_pylist() for c in ("text", "enter", "size", "leave")), strict=True)]
+                ids = encode(v, texts)
+                same = [decode(v, i) == t for i, t in zip(ids, texts, strict=True)]
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), rows.column("part"),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                     pa.array(same, pa.bool_())], names=["doc_id", "part", "pieces", "decoded"])
 
     key = ["doc_id", "tag"]
     long = parts.where("cut")

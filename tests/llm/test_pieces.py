@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from clickworth.llm.pieces import SPACE, Vocabulary, decode, encode, encode_documents, part_transfer, total_score
+from clickworth.llm.pieces import SPACE, Lattice, Vocabulary, decode, encode, encode_documents, part_transfers, stretches
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -34,17 +34,19 @@ def samples():
 
 def test_best_score_and_round_trip(vocabulary):
     texts = samples()
-    for text, ids, total in zip(texts, encode(vocabulary, texts), total_score(vocabulary, texts), strict=True):
+    for text, ids in zip(texts, encode(vocabulary, texts), strict=True):
         assert decode(vocabulary, ids) == text
-        assert total == pytest.approx(plain_best(vocabulary, text), rel=1e-12)
+        lattice = Lattice(vocabulary, stretches(vocabulary, text))
+        assert lattice.best[lattice.start + lattice.sizes].sum() == pytest.approx(plain_best(vocabulary, text), rel=1e-12)
 
 
 def test_part_matrix(vocabulary):
-    for text in samples()[3:5]:
-        size = len(text) - 40
-        matrix = part_transfer(vocabulary, text, size)
-        for d, e in ((0, 0), (3, 0), (0, 5), (15, 15)):
-            assert matrix[d, e] == pytest.approx(plain_best(vocabulary, text[d:size + e]), rel=1e-12)
+    texts = samples()[3:5]
+    for text, matrix in zip(texts, part_transfers(vocabulary, texts, [len(t) - 40 for t in texts]), strict=True):
+        missing = plain_best(vocabulary, text[:len(text) - 40]) - matrix[0, 0]
+        for d, e in ((3, 0), (0, 5), (15, 15)):
+            best = plain_best(vocabulary, text[d:len(text) - 40 + e])
+            assert matrix[d, e] + missing == pytest.approx(best, rel=1e-9)
 
 
 def test_documents_in_parts(spark, vocabulary):

@@ -20,10 +20,10 @@ from clickworth.sources.events import EVENT_COLUMNS, LABEL, EventTables
 
 # Documented id forms (whole value, ASCII digits).
 ID_FORMS = {
-    "product_id": r"^SKU-[0-9]{8}$",
-    "category_id": r"^C[0-9]{4}$",
-    "user_id": r"^U[0-9]{10}$",
-    "user_session": r"^[0-9a-f]{32}$",
+    "product_id": r"^SKU-[0-9]{8}\z",
+    "category_id": r"^C[0-9]{4}\z",
+    "user_id": r"^U[0-9]{10}\z",
+    "user_session": r"^[0-9a-f]{32}\z",
 }
 # Nominal period of each log: [start, end) in UTC.
 LOG_PERIODS = {

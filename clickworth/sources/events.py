@@ -39,10 +39,11 @@ def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """Read a headered CSV event log: every field as text, then cast by column name.
 
     Empty fields become null; all other text is kept exactly (no trimming).  Column order
-    in the file does not matter.
+    in the file does not matter.  Quoted fields may hold commas, line ends and doubled quotes.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("escape", '"').option("multiLine", True).csv(path))
     schema = TRAIN_EVENT_SCHEMA if labelled else TEST_EVENT_SCHEMA
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:

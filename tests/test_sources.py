@@ -36,3 +36,17 @@ def test_strict_event_times(spark):
     assert sum(v is not None for v in got.values()) == 2
     inst = df.where(F.col("t") == "2025-06-01 00:02:33").select(F.unix_timestamp(valid_time("t"))).first()[0]
     assert inst == 1748736153
+
+
+def test_csv_quotes_by_hand(spark, tmp_path):
+    # made-up rows with doubled quotes, commas and a line end inside fields
+    path = tmp_path / "log.csv"
+    path.write_text('event_time,event_type,product_id,category_id,user_id,user_session\n'
+                    '2025-06-22 00:00:01,"a ""b"", c",SKU-1,"x\ny",U1,s1\n')
+    assert [tuple(r) for r in read_event_csv(spark, str(path), labelled=False).collect()] == [
+        ("2025-06-22 00:00:01", 'a "b", c', "SKU-1", "x\ny", "U1", "s1")]
+
+
+def test_time_with_a_line_end_is_no_time(spark):
+    df = spark.createDataFrame([("2025-06-01 00:02:33\n",)], "t string")
+    assert df.select(valid_time_ntz("t")).first()[0] is None

@@ -20,10 +20,10 @@ from clickworth.sources.events import EVENT_COLUMNS, LABEL, EventTables
 
 # Documented id forms (whole value, ASCII digits).
 ID_FORMS = {
-    "product_id": r"^SKU-[0-9]{8}\z",
-    "category_id": r"^C[0-9]{4}\z",
-    "user_id": r"^U[0-9]{10}\z",
-    "user_session": r"^[0-9a-f]{32}\z",
+    "product_id": r"SKU-[0-9]{8}",
+    "category_id": r"C[0-9]{4}",
+    "user_id": r"U[0-9]{10}",
+    "user_session": r"[0-9a-f]{32}",
 }
 # Nominal period of each log: [start, end) in UTC.
 LOG_PERIODS = {
@@ -196,7 +196,7 @@ def irregular_ids(sources: list[tuple[str, DataFrame]]) -> DataFrame:
     parts = []
     for name, df in sources:
         for col, pattern in ID_FORMS.items():
-            parts.append(df.where(F.col(col).isNotNull() & ~F.col(col).rlike(pattern))
+            parts.append(df.where(F.col(col).isNotNull() & ~F.col(col).rlike(rf"^{pattern}\z"))
                          .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("source"), F.lit(col).alias("id_column"), "value",
                                  "row_count", F.length("value").alias("value_length")))
@@ -206,7 +206,7 @@ def irregular_ids(sources: list[tuple[str, DataFrame]]) -> DataFrame:
 IRREGULAR_IDS_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS source, '{c}' AS id_column, {c} AS value, count(*) AS row_count,
        CAST(length({c}) AS INTEGER) AS value_length
-FROM {t} WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{p[1:-1]}') GROUP BY {c}"""
+FROM {t} WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '{p}') GROUP BY {c}"""
     for t in ("train_events", "test_events") for c, p in ID_FORMS.items())
 
 

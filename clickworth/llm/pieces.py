@@ -78,12 +78,16 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece id of each hashed string, or the number of pieces where there is none."""
+        none = len(self.bytes_of)
         found = self.tables[0][self._slot(hashes, 0)]
-        found = np.where(self.hashes[found] == hashes, found, len(self.bytes_of))
-        for t, table in enumerate(self.tables[1:], 1):
-            other = table[self._slot(hashes, t)]
-            found = np.where(self.hashes[other] == hashes, other, found)
-        return found.astype(np.int32)
+        rest = np.flatnonzero(found != none)
+        rest = rest[self.hashes[found[rest]] != hashes[rest]]
+        found[rest] = none
+        for t, table in enumerate(self.tables[1:], 1):  # only pieces that share a slot are in further tables
+            other = table[self._slot(hashes[rest], t)]
+            same = self.hashes[other] == hashes[rest]
+            found[rest[same]] = other[same]
+        return found
 
 
 class Lattice:
@@ -96,10 +100,14 @@ class Lattice:
         # one more character after each text keeps characters and scores at the same places
         self.points = points = _points("\0".join(texts) + "\0") if texts else np.zeros(0, np.uint64)
         most = int(self.sizes.max(initial=0))
-        self.ids, h = [], points
+        left = np.repeat(self.start + self.sizes, self.sizes + 1) - np.arange(len(points))
+        self.ids, h, at = [], points, np.arange(len(points))
         for length in range(1, min(v.longest, most) + 1):
             h = points if length == 1 else h[:-1] * _BASE + points[length - 1:]
-            self.ids.append(v.find(h))
+            at = at[left[at] >= length]  # strings that reach beyond their text are no pieces
+            ids = np.full(len(points), len(v.bytes_of), np.int32)
+            ids[at] = v.find(h[at])
+            self.ids.append(ids)
         self.best = np.full(len(points), -np.inf)
         self.best[self.start] = 0.0
         self.taken = np.zeros(len(points), np.int8)
@@ -182,8 +190,11 @@ def cut_states(matrices: np.ndarray) -> list[int]:
 
 def stretches(v: Vocabulary, text: str) -> list[str]:
     """``text`` in short strings whose best segmentations make up its own."""
+    words = _WORD.findall(text) if v.words_close else [text]
+    if max(map(len, words), default=0) <= 2 * STRETCH:
+        return words
     out = []
-    for word in _WORD.findall(text) if v.words_close else [text]:
+    for word in words:
         if len(word) <= 2 * STRETCH:
             out.append(word)
             continue
@@ -254,7 +265,7 @@ def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> Data
     """
     v = Vocabulary(model_path)
     states = v.longest
-    text = F.concat(F.lit(SPACE), F.translate(F.coalesce("text", F.lit("")), " ", SPACE))
+    text = F.concat(F.lit(SPACE), F.replace(F.coalesce("text", F.lit("")), F.lit(" "), F.lit(SPACE)))
     parts = (docs.select("doc_id", F.xxhash64("text").alias("tag"), text.alias("whole"))
              .select("doc_id", "tag", "whole", F.length("whole").alias("n"),
                      F.explode(F.sequence(F.lit(0), F.floor((F.length("whole") - 1) / part).cast("int"))).alias("part"))

@@ -4,7 +4,7 @@
     python -m clickworth <job> <data_dir> <output_path> [--format parquet|csv] [--master local[8]]
 
 ``<job>`` is any ``<name>_job`` function of the plan and streaming modules, e.g.
-``session_profile``, ``daily_activity`` or ``three_model_stack_submission``.
+``session_profile``, ``daily_activity`` or ``three_model_stack_submission``.  ``<output_path>`` must be new.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv" and result.columns == ["user_session", "session_value"]:
         submission.write_submission_csv(result, args.output)
         return 0
-    writer = result.write.mode("overwrite")
+    writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
     else:

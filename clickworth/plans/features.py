@@ -27,7 +27,7 @@ from clickworth.operators.joins import skew_split_join
 from clickworth.operators.medians import exact_medians
 from clickworth.operators.ordered import id_prefix_bucket, lag_within_groups
 from clickworth.operators.profiles import LABEL, session_profile, user_profile
-from clickworth.runtime import reliable_checkpoint
+from clickworth.runtime import new_folder, reliable_checkpoint
 from clickworth.sources.events import EventTables
 
 # Columns filled with the training median before fitting.
@@ -137,7 +137,13 @@ def prepared_feature_tables(train_events: DataFrame, test_events: DataFrame, wit
 
 
 def prepared_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared tables of the train and test logs under ``data_dir`` (lag version)."""
+    """Prepared tables of the train and test logs under ``data_dir`` (lag version).
+
+    Writes ``prepared`` (a folder per split) and the one-row table ``medians`` to a new shared folder.
+    """
     tables = EventTables(data_dir)
-    table, _ = prepared_feature_tables(tables.train(spark), tables.test(spark))
-    return table
+    table, medians = prepared_feature_tables(tables.train(spark), tables.test(spark))
+    folder = new_folder(spark, "prepared_feature_tables")
+    medians_table(spark, medians).coalesce(1).write.parquet(f"{folder}/medians")
+    table.write.partitionBy("split").parquet(f"{folder}/prepared")
+    return spark.read.parquet(f"{folder}/prepared").select(*table.columns)

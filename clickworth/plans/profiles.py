@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickworth.functions.times import VALID_TS_SQL
 from clickworth.operators.profiles import session_profile, user_profile
 from clickworth.plans.features import session_features_v1, session_features_v2, test_session_features
+from clickworth.runtime import written
 from clickworth.sources.events import EventTables
 
 
@@ -26,18 +27,18 @@ def user_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_features_v1_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First-version training feature table (no lag)."""
-    return session_features_v1(EventTables(data_dir).train(spark))
+    """First-version training feature table (no lag), written to the shared folder."""
+    return written(session_features_v1(EventTables(data_dir).train(spark)), "session_features_v1")
 
 
 def session_features_v2_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training feature table with the id-order previous-session label."""
-    return session_features_v2(EventTables(data_dir).train(spark))
+    """Training feature table with the id-order previous-session label, written to the shared folder."""
+    return written(session_features_v2(EventTables(data_dir).train(spark)), "session_features_v2")
 
 
 def test_session_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table of the unlabelled test log, built from that log alone."""
-    return test_session_features(EventTables(data_dir).test(spark))
+    """Feature table of the unlabelled test log, built from that log alone and written to the shared folder."""
+    return written(test_session_features(EventTables(data_dir).test(spark)), "test_session_features")
 
 
 def _session_profile_sql(table: str, labelled: bool) -> str:

@@ -8,6 +8,7 @@ Every comparison is exact (no trimming or case folding) unless a report says so.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from clickworth.functions.measures import EVENT_TYPES
 from clickworth.functions.times import VALID_TS_SQL, valid_time, valid_time_ntz
 from clickworth.operators.joins import skew_split_join
+from clickworth.runtime import new_folder, written
 from clickworth.sources.events import EVENT_COLUMNS, LABEL, EventTables
 
 # Documented id forms (whole value, ASCII digits).
@@ -406,21 +408,17 @@ SELECT 'test', event_time, {VALID_TS_SQL}, event_type, product_id, category_id,
 
 
 def write_event_log(spark: SparkSession, data_dir: str, out_path: str) -> dict[str, int]:
-    """Write the typed event table to ``out_path`` (Parquet, partitioned by split) and return
-    row counts and the number of rows whose event time is not a valid time."""
-    table = event_log_load_job(spark, data_dir)
-    table.write.mode("overwrite").partitionBy("split").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    row = written.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col("event_ts").isNull()).alias("unparseable_times")).first()
-    return {"rows": row["rows"], "unparseable_times": row["unparseable_times"]}
+    """Write the typed event table to ``out_path``, which must be new.
 
-
-def write_quality_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
-    """Write the quality report beside the data (``<data_dir>/event_log_quality_report``) or to ``out_path``."""
-    path = out_path or f"{data_dir.rstrip('/')}/event_log_quality_report"
-    event_log_quality_report_job(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
-    return path
+    ``events`` holds a folder per split; ``counts`` has one row with the number of rows and of those
+    whose event time is not a valid time.  Returns the counts.
+    """
+    (_, train), (_, test) = _both(spark, data_dir)
+    event_log(train, test).write.partitionBy("split").parquet(f"{out_path}/events")
+    counts = spark.read.parquet(f"{out_path}/events").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_ts").isNull()).alias("unparseable_times"))
+    counts.write.parquet(f"{out_path}/counts")
+    return spark.read.parquet(f"{out_path}/counts").first().asDict()
 
 
 def event_type_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,8 +486,8 @@ def product_category_conflicts_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def event_log_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality measures of both logs in long form."""
-    return event_log_quality_report(_both(spark, data_dir))
+    """Quality measures of both logs in long form, written to the shared folder."""
+    return written(event_log_quality_report(_both(spark, data_dir)).coalesce(1), "event_log_quality_report")
 
 
 def session_event_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,6 +496,12 @@ def session_event_type_counts_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def event_log_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both logs as one typed event table keeping every row."""
-    (_, tr), (_, te) = _both(spark, data_dir)
-    return event_log(tr, te)
+    """Both logs as one typed event table keeping every row, written to the shared folder.
+
+    The number of unparseable times is logged and written beside the table.
+    """
+    folder = new_folder(spark, "event_log")
+    counts = write_event_log(spark, data_dir, folder)
+    logging.getLogger(__name__).info("%(unparseable_times)d of %(rows)d events have no valid time", counts)
+    events = spark.read.parquet(f"{folder}/events")
+    return events.select("split", *[c for c in events.columns if c != "split"])

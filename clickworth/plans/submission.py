@@ -14,7 +14,8 @@ from clickworth.functions.measures import floor_at_zero, round_half_even_2
 from clickworth.operators.profiles import LABEL
 from clickworth.plans.features import test_session_features
 from clickworth.plans.profiles import TEST_SESSION_FEATURES_SQL
-from clickworth.sources.events import EventTables
+from clickworth.runtime import new_folder
+from clickworth.sources.events import LABEL_SCHEMA, EventTables
 
 # Stand-in scoring rule for checking the export path without a model: weights per exact-type count.
 STAND_IN_WEIGHTS = {"buy": 1.015, "add_to_cart": 0.125, "remove_from_cart": -0.5, "view": -0.25}
@@ -32,12 +33,12 @@ def write_submission_csv(submission: DataFrame, path: str, single_file: bool = F
 
     Values go through ``decimal(38,2)`` so large ones never print with an exponent.  The
     order comes from a range-partitioned sort, so part files are in key order too.
-    ``single_file`` gathers the output in one task; leave it off for large outputs.
+    ``single_file`` gathers the output in one task; leave it off for large outputs.  ``path`` must be new.
     """
     out = submission.select("user_session", F.col(LABEL).cast("decimal(38,2)").alias(LABEL)).orderBy("user_session")
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def stand_in_predictions(test_events: DataFrame) -> DataFrame:
@@ -65,8 +66,10 @@ def submission_holdout_mse(submission: DataFrame, labels: DataFrame) -> DataFram
 
 
 def submission_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in submission of the test log under ``data_dir``."""
-    return submission_export(EventTables(data_dir).test(spark))
+    """Stand-in submission of the test log under ``data_dir``, written as CSV and read back."""
+    path = new_folder(spark, "submission_export")
+    write_submission_csv(submission_export(EventTables(data_dir).test(spark)), path)
+    return spark.read.option("header", True).schema(LABEL_SCHEMA).csv(path)
 
 
 def submission_holdout_mse_job(spark: SparkSession, data_dir: str) -> DataFrame:

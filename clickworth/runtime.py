@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,21 @@ def run_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
     return f"{shared_root(spark)}/clickworth/{job}/{digest}"
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """Path of a folder for one run of ``job`` that no other run uses."""
+    return f"{shared_root(spark)}/clickworth/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of ``job`` in the shared folder, and read back from there.
+
+    ``inputFiles()`` of the result names the written files.
+    """
+    path = new_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a finished Spark write (one with a ``_SUCCESS`` marker) exists at ``path``."""
     jvm = spark.sparkContext._jvm

@@ -76,6 +76,26 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
             .drop(_B, "_rank_in_bucket", "_offset"))
 
 
+def running_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], bucket: Column,
+                          running: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add running totals within each group: per new name, a (column, ``sum`` or ``max``) over the row and all before it.
+
+    Rows of equal order must have the same bucket; among them the running order is arbitrary.
+    """
+    how = {"sum": F.sum, "max": F.max}
+    d = df.withColumn(_B, bucket)
+    w_in = Window.partitionBy(*group_cols, _B).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    totals = d.groupBy(*group_cols, _B).agg(*[how[h](c).alias(f"_t_{n}") for n, (c, h) in running.items()])
+    w_b = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*group_cols, _B, *[how[h](f"_t_{n}").over(w_b).alias(f"_e_{n}")
+                                              for n, (_, h) in running.items()])
+    d = d.select("*", *[how[h](c).over(w_in).alias(n) for n, (c, h) in running.items()])
+    d = d.join(before, [*group_cols, _B], "left")
+    both = {n: F.greatest(n, f"_e_{n}") if h == "max" else F.coalesce(n, F.lit(0)) + F.coalesce(f"_e_{n}", F.lit(0))
+            for n, (_, h) in running.items()}
+    return d.select(*df.columns, *[c.alias(n) for n, c in both.items()])
+
+
 def global_positions(df: DataFrame, order_cols: Sequence[Column], name: str = "position") -> DataFrame:
     """0-based position of every row in a total order, without a one-partition window.
 

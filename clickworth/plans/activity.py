@@ -279,3 +279,27 @@ SELECT category_id, sessions, attributed_value, attributed_value / sum(attribute
 
 first_touch_paths_job = _job(first_touch_paths)
 category_value_share_job = _job(category_value_share)
+
+
+def session_value_by_first_touch_hour(events: DataFrame) -> DataFrame:
+    """Per hour (UTC) of a session's first cart add: sessions, buying sessions and mean session value."""
+    kind = F.col("event_type")
+    sessions = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+        F.min(F.when(kind == "add_to_cart", valid_time_ntz("event_time"))).alias("first_add"),
+        F.count_if(kind == "buy").alias("buys"), F.avg("session_value").alias("value"))
+    return (sessions.where(F.col("first_add").isNotNull()).groupBy(F.hour("first_add").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("buys") > 0).alias("buying_sessions"),
+                 F.avg("value").alias("mean_value"))
+            .select("hour", "sessions", "buying_sessions",
+                    (F.col("buying_sessions") / F.col("sessions")).alias("buying_rate"), "mean_value"))
+
+
+SESSION_VALUE_BY_FIRST_TOUCH_HOUR_SQL = f"""
+WITH s AS (SELECT user_session, min(ts) FILTER (event_type = 'add_to_cart') AS t,
+                  count(*) FILTER (event_type = 'buy') > 0 AS buys, avg(session_value) AS value
+           FROM (SELECT *, {VALID_TS_SQL} AS ts FROM train_events) WHERE user_session IS NOT NULL GROUP BY 1)
+SELECT CAST(hour(t) AS INTEGER) AS hour, count(*) AS sessions, count(*) FILTER (buys) AS buying_sessions,
+       count(*) FILTER (buys) / count(*) AS buying_rate, avg(value) AS mean_value
+FROM s WHERE t IS NOT NULL GROUP BY 1"""
+
+session_value_by_first_touch_hour_job = _job(session_value_by_first_touch_hour)

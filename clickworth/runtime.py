@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,14 +111,41 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a finished Spark write (one with a ``_SUCCESS`` marker) exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path`` in whatever store it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a finished Spark write (one with a ``_SUCCESS`` marker) exists at ``path``."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def finished_attempt(spark: SparkSession, path: str, last: str = "") -> str | None:
+    """The finished one among the attempts at writing ``path``, each of which has its own folder.
+
+    An attempt is finished when its subfolder ``last``, the last one written, has a ``_SUCCESS`` marker.
+    """
+    for name in list_children(spark, path):
+        if path_exists(spark, f"{path}/{name}/{last}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> str:
+    """Folder of the table kept under ``path``; built and written only when no attempt is finished.
+
+    Unfinished attempts of earlier runs are neither read nor touched.
+    """
+    found = finished_attempt(spark, path)
+    if found is None:
+        found = f"{path}/{uuid.uuid4().hex}"
+        build().write.partitionBy(*partition_by).parquet(found)
+    return found
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from clickworth.runtime import path_exists
+
 EVENT_COLUMNS = ("event_time", "event_type", "product_id", "category_id", "user_id", "user_session")
 LABEL = "session_value"
 
@@ -35,8 +37,8 @@ def read_event_log(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     return _project(spark.read.schema(schema).parquet(path), schema)
 
 
-def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """Read a headered CSV event log: every field as text, then cast by column name.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read headered CSV: every field as text, then cast by column name.
 
     Empty fields become null; all other text is kept exactly (no trimming).  Column order
     in the file does not matter.  Quoted fields may hold commas, line ends and doubled quotes.
@@ -44,12 +46,16 @@ def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     raw = (spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("escape", '"').option("multiLine", True).csv(path))
-    schema = TRAIN_EVENT_SCHEMA if labelled else TEST_EVENT_SCHEMA
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != StringType()
-                        else F.col(f.name) for f in schema.fields])
+    return raw.select(*[F.when(F.col(f.name) != "", F.col(f.name)).try_cast(f.dataType).alias(f.name)
+                        for f in schema.fields])
+
+
+def read_event_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+    """Read a CSV event log with the declared schema (label column only when ``labelled``)."""
+    return read_csv(spark, path, TRAIN_EVENT_SCHEMA if labelled else TEST_EVENT_SCHEMA)
 
 
 def read_event_stream(spark: SparkSession, path: str, labelled: bool,
@@ -73,24 +79,36 @@ def read_event_stream(spark: SparkSession, path: str, labelled: bool,
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read held-out session values (``user_session``, ``session_value``)."""
+    """Read held-out session values (``user_session``, ``session_value``) from Parquet."""
     return _project(spark.read.schema(LABEL_SCHEMA).parquet(path), LABEL_SCHEMA)
 
 
 @dataclass(frozen=True)
 class EventTables:
-    """The three tables of one delivery, found by name under a folder."""
+    """The three tables of one delivery, found by name under a folder.
+
+    A table is ``<name>.parquet``, or ``<name>.csv`` (a headered file or a folder of them) where
+    there is no Parquet form.
+    """
 
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+    def path(self, spark: SparkSession, name: str) -> str:
+        base = f"{self.folder.rstrip('/')}/{name}"
+        return f"{base}.csv" if not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv") \
+            else f"{base}.parquet"
+
+    def _read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        path = self.path(spark, name)
+        if path.endswith(".csv"):
+            return read_csv(spark, path, schema)
+        return _project(spark.read.schema(schema).parquet(path), schema)
 
     def train(self, spark: SparkSession) -> DataFrame:
-        return read_event_log(spark, self.path("train_events"), labelled=True)
+        return self._read(spark, "train_events", TRAIN_EVENT_SCHEMA)
 
     def test(self, spark: SparkSession) -> DataFrame:
-        return read_event_log(spark, self.path("test_events"), labelled=False)
+        return self._read(spark, "test_events", TEST_EVENT_SCHEMA)
 
     def labels(self, spark: SparkSession) -> DataFrame:
-        return read_labels(spark, self.path("test_labels"))
+        return self._read(spark, "test_labels", LABEL_SCHEMA)

@@ -12,11 +12,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from clickworth.plans import activity, features, folds, modelling, profiles, quality, sequences, submission, summaries
+from clickworth.plans import (
+    activity, baskets, cleaning, features, folds, history, modelling, profiles, quality, sequences, submission, summaries,
+    validation,
+)
 from clickworth.runtime import build_session
 from clickworth.streaming import profiles as streaming
 
-MODULES = (profiles, features, activity, quality, sequences, folds, summaries, submission, modelling, streaming)
+MODULES = (profiles, features, activity, baskets, history, quality, cleaning, sequences, folds, summaries, submission,
+           modelling, validation, streaming)
 
 
 def jobs() -> dict:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickworth.operators.boosters import make_booster
-from clickworth.runtime import list_children, table_exists
+from clickworth.runtime import ensure_checkpoint_dir, finished_attempt, list_children, stored
 
 
 @dataclass(frozen=True)
@@ -83,15 +83,6 @@ FULL_V1 = {
     "subsampled": _space("subsampled", 20, trees=(200, 800), learning_rate=(0.01, 0.05), depth=(6, 12),
                          row_fraction=(0.6, 0.9), column_fraction=(0.6, 0.9)),
 }
-# Small budget with the same shape: few shallow trees with a larger step, for quick runs.
-COMPACT = {
-    "leaf_limited": _space("leaf_limited", 3, trees=(8, 16), learning_rate=(0.3, 0.6), leaves=(8, 24),
-                           depth=(3, 5)),
-    "subsampled": _space("subsampled", 3, trees=(8, 16), learning_rate=(0.3, 0.6), depth=(3, 5),
-                         row_fraction=(0.7, 1.0), column_fraction=(0.7, 1.0)),
-    "regularized": _space("regularized", 3, trees=(8, 16), learning_rate=(0.3, 0.6), depth=(3, 5),
-                          leaf_penalty=(0.01, 1.0)),
-}
 
 
 def draw_trials(space: SearchSpace, seed: int = 42) -> list[dict]:
@@ -144,6 +135,7 @@ def cross_val_mse_of(train: DataFrame, estimator: Estimator, fold_col: str, fold
     Works with any MLlib regressor.  The fold fits are independent Spark jobs and run
     concurrently (``parallelism``, all folds by default).
     """
+    ensure_checkpoint_dir(train.sparkSession)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=prediction_col, metricName="mse")
 
     def one(f: int) -> float:
@@ -171,21 +163,22 @@ class SearchResult:
 
 
 def _read_trials(spark: SparkSession, folder: str) -> list[dict]:
-    done = [c for c in list_children(spark, f"{folder}/trials") if table_exists(spark, f"{folder}/trials/{c}")]
+    kept = [finished_attempt(spark, f"{folder}/trials/{c}") for c in list_children(spark, f"{folder}/trials")]
+    done = [path for path in kept if path]
     if not done:
         return []
-    rows = spark.read.parquet(*[f"{folder}/trials/{c}" for c in done]).collect()
-    return [{"trial": r["trial"], "params": json.loads(r["params"]), "cv_mse": r["cv_mse"]} for r in rows]
+    rows = spark.read.parquet(*done).collect()
+    return [{"trial": r["number"], "params": json.loads(r["params"]), "cv_mse": r["cv_mse"]} for r in rows]
 
 
 def _write_trial(spark: SparkSession, folder: str, trial: int, params: dict, cv: float, per_fold: list[float]) -> None:
     row = [(trial, json.dumps(params, sort_keys=True), cv, per_fold)]
-    df = spark.createDataFrame(row, "trial int, params string, cv_mse double, fold_mse array<double>")
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/trials/trial={trial:05d}")
+    df = spark.createDataFrame(row, "number int, params string, cv_mse double, fold_mse array<double>")
+    stored(spark, f"{folder}/trials/{trial:05d}", lambda: df.coalesce(1))
 
 
 def run_search(spark: SparkSession, train: DataFrame, space: SearchSpace, folder: str, fold_col: str = "cfold",
-               seed: int = 42, sampler: str = "random", parallelism: int = 4,
+               seed: int = 42, sampler: str = "random", parallelism: int = 2,
                evaluate: Callable[[dict], tuple[float, list[float]]] | None = None) -> SearchResult:
     """Run (or resume) the search and return every trial with the best one flagged."""
     evaluate = evaluate or (lambda p: cross_val_mse(train, space.kind, p, fold_col, space.folds, seed))

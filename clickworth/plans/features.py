@@ -111,6 +111,16 @@ def medians_table(spark: SparkSession, medians: dict[str, float | None]) -> Data
                                  ", ".join(f"{c} double" for c in cols))
 
 
+def training_features(events: DataFrame, with_lag: bool = True, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Feature rows of the labelled log; ``with_lag=False`` leaves out ``prev_session_value``."""
+    return session_features_v2(events, event_types) if with_lag else session_features_v1(events, event_types)
+
+
+def scoring_features(events: DataFrame, with_lag: bool = True, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Feature rows of the unlabelled log, with the columns of :func:`training_features` (null label)."""
+    return training_features(events.drop(LABEL), with_lag, event_types).withColumn(LABEL, F.lit(None).cast("double"))
+
+
 def prepared_feature_tables(train_events: DataFrame, test_events: DataFrame, with_lag: bool = True,
                             event_types: Sequence[str] = EVENT_TYPES) -> tuple[DataFrame, dict]:
     """Training and test feature rows in one table with a ``split`` column, filled and scaled.
@@ -119,17 +129,10 @@ def prepared_feature_tables(train_events: DataFrame, test_events: DataFrame, wit
     gives the first version's tables (no ``prev_session_value``).  Returns the table and
     the medians used.
     """
-    if with_lag:
-        train = session_features_v2(train_events, event_types)
-        test = test_session_features(test_events, event_types)
-    else:
-        train = session_features_v1(train_events, event_types)
-        test = session_features_v1(test_events.drop(LABEL) if LABEL in test_events.columns
-                                   else test_events, event_types)
-    test = test.withColumn(LABEL, F.lit(None).cast("double")).select(*train.columns)
     # the medians take two passes and the output a third: compute the training rows once
-    train = reliable_checkpoint(train)
-    medians = train_medians(train, [c for c in FILL_COLUMNS if c in train.columns])
+    train = reliable_checkpoint(training_features(train_events, with_lag, event_types))
+    test = scoring_features(test_events, with_lag, event_types).select(*train.columns)
+    medians = train_medians(train)
     both = (train.withColumn("split", F.lit("train"))
             .unionByName(test.withColumn("split", F.lit("test"))))
     both = fill_and_scale(both, medians)

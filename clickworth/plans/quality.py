@@ -195,14 +195,15 @@ FROM (SELECT *, {VALID_TS_SQL} AS ts FROM {t}) WHERE ts IS NULL GROUP BY event_t
 
 def irregular_ids(sources: list[tuple[str, DataFrame]]) -> DataFrame:
     """Distinct non-null id values not of their documented form, with rows and length."""
-    parts = []
-    for name, df in sources:
-        for col, pattern in ID_FORMS.items():
-            parts.append(df.where(F.col(col).isNotNull() & ~F.col(col).rlike(rf"^{pattern}\z"))
-                         .groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("source"), F.lit(col).alias("id_column"), "value",
-                                 "row_count", F.length("value").alias("value_length")))
-    return _union(parts)
+    # null unless the value breaks its form: most rows give nothing to group
+    broken = F.array_compact(F.array(*[
+        F.when(~F.col(col).rlike(rf"^{pattern}\z"), F.struct(F.lit(col).alias("id_column"), F.col(col).alias("value")))
+        for col, pattern in ID_FORMS.items()]))
+    return _union([
+        df.select(F.explode(broken).alias("_id")).select("_id.*")
+        .groupBy("id_column", "value").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("source"), "id_column", "value", "row_count", F.length("value").alias("value_length"))
+        for name, df in sources])
 
 
 IRREGULAR_IDS_SQL = " UNION ALL ".join(

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from clickworth.functions.times import valid_time_ntz
 from clickworth.operators.profiles import LABEL, session_profile
-from clickworth.plans.features import FILL_COLUMNS, prepared_feature_tables, session_features_v2
+from clickworth.plans.features import (
+    FILL_COLUMNS, fill_and_scale, prepared_feature_tables, session_features_v2, train_medians, training_features,
+)
+from clickworth.runtime import reliable_checkpoint
 from clickworth.sources.events import EventTables
 
 # Numeric feature columns of the prepared tables (everything but keys, split and label).
@@ -132,7 +135,8 @@ def feature_summary_train_test_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def feature_label_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each prepared training feature with the label."""
-    return feature_label_correlation(_prepared(spark, data_dir))
+    rows = reliable_checkpoint(training_features(EventTables(data_dir).train(spark)))
+    return feature_label_correlation(fill_and_scale(rows, train_medians(rows)).withColumn("split", F.lit("train")))
 
 
 def approx_daily_distinct_users_job(spark: SparkSession, data_dir: str) -> DataFrame:

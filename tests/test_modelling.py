@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickworth.operators.linear import fit_ols
-from clickworth.operators.tuning import Param, SearchSpace, draw_trials, propose_adaptive, run_search
+from clickworth.operators.boosters import make_booster
+from clickworth.operators.tuning import FULL_V2, Param, SearchSpace, draw_trials, propose_adaptive, run_search
 from clickworth.operators.stacking import out_of_fold_predictions
 from clickworth.plans import modelling as M
+from clickworth.sources.events import EventTables
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,26 @@ TINY = SearchSpace("leaf_limited", (Param("trees", 2, 3, True), Param("learning_
                                     Param("leaves", 4, 8, True), Param("depth", 2, 3, True)), trials=2)
 
 
+def test_leaf_cap_holds(tables):
+    model = make_booster("leaf_limited", {"trees": 3, "learning_rate": 0.05, "leaves": 9, "depth": 8}).fit(tables.train)
+    assert max((tree.numNodes + 1) // 2 for tree in model.trees) <= 9
+
+
+def test_fixed_booster_settings_are_in_range():
+    assert FULL_V2["leaf_limited"].contains(M.LEAF_LIMITED)
+
+
+def test_fitted_booster_halves_the_error_of_the_mean(spark, tables, data_root):
+    params = {"trees": 25, "learning_rate": 0.3, "leaves": 30, "depth": 8}
+    predictions = M.fit_booster_predictions(spark, tables, "leaf_limited", params)
+    assert predictions.count() == tables.test.count()
+    labels = EventTables(f"{data_root}/sf0.001").labels(spark)
+    mean = tables.train.groupBy("user_session").agg(F.avg("session_value").alias("v")).agg(F.avg("v")).first()[0]
+    errors = (predictions.groupBy("user_session").agg(F.avg("prediction").alias("p")).join(labels, "user_session")
+              .agg(F.avg(F.pow(F.col("p") - F.col("session_value"), 2)), F.avg(F.pow(F.col("session_value") - mean, 2))).first())
+    assert errors[0] <= errors[1] / 2
+
+
 def test_random_trials_are_seeded_and_in_range():
     a, b = draw_trials(TINY, 42), draw_trials(TINY, 42)
     assert a == b and all(TINY.contains(p) for p in a)
@@ -153,7 +175,6 @@ def test_cross_validation_plumbing_with_a_linear_model(spark, tables):
 
 
 def test_booster_holdout_report(spark, tables, data_root):
-    from clickworth.sources.events import EventTables
     labels = EventTables(f"{data_root}/sf0.001").labels(spark)
     rows = {r["model"]: r for r in M.booster_holdout_report(spark, tables, labels, {"leaf_limited": TINY}).collect()}
     assert set(rows) == {"leaf_limited", "blend"}

@@ -1,18 +1,16 @@
-"""SentencePiece encoding by best total piece score, in parts that are solved independently.
-
-A text is cut into parts.  What happens left of a cut matters to the right only through one
-number: how many characters the piece across the cut takes from the next part.  The best
-scores between all such states at both ends of a part form a small matrix, matrices of
-neighbouring parts combine by (max, +) products in any grouping, and once the state at each
-cut is known, every part is encoded on its own.  So a document of any length is spread over
-tasks.  Words end where no piece of the vocabulary crosses; there the state is zero and no matrix
-is needed.
+"""SentencePiece ids of texts of any length, in parts that are encoded independently.
+
+The model joins neighbouring pieces by rank until none can be joined.  A row of pieces is its
+result exactly if it would leave every two neighbours apart.  So what lies left of a cut matters to
+the right only through the piece across the cut.  For each part a small table tells which
+pieces across its two ends go together, a scan over the tables of a text finds the piece
+across every cut, and then each part is encoded on its own.  So a document of any length is
+spread over tasks, with the ids that the whole text would get.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,272 +18,128 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from clickworth.llm.tables import chunks, documents
 
 SPACE = "▁"
 PART = 16_384
-STRETCH = 32
 CHUNK_CHARS = 2_000_000
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
 
 
 class Vocabulary:
-    """Pieces and scores of a SentencePiece model file with byte pieces for unknown characters."""
-
-    def __init__(self, path: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = len(model)
-        self.bytes_of = [b""] * size
-        self.byte_ids = np.zeros(256, np.int32)
-        ids = []
-        for i in range(size):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
+    """A SentencePiece merge model with byte pieces for unknown characters; texts have ``SPACE`` for blanks."""
+
+    def __init__(self, model: bytes):
+        self.model = model
+        changed = ModelProto.FromString(model)
+        changed.normalizer_spec.add_dummy_prefix = False  # a part may start inside a word
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=changed.SerializeToString())
+        self.bytes_of = [b""] * len(self.processor)
+        self.lengths = np.ones(len(self.processor), np.int32)  # a byte piece belongs to a single character
+        self.pairs: set[str] = set()
+        for i in range(len(self.processor)):
+            piece = self.processor.id_to_piece(i)
+            if self.processor.is_byte(i):
                 self.bytes_of[i] = bytes([int(piece[3:5], 16)])
-                self.byte_ids[int(piece[3:5], 16)] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            elif not (self.processor.is_control(i) or self.processor.is_unknown(i) or self.processor.is_unused(i)):
                 self.bytes_of[i] = piece.encode()
-                ids.append(i)
-        names = {i: self.bytes_of[i].decode() for i in ids}
-        self.longest = max(map(len, names.values()))
-        self.words_close = not any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names.values())
-        self.scores = np.full(size + 1, -np.inf)  # the last one stands for "no piece"
-        self.scores[ids] = [model.get_score(i) for i in ids]
-        self.unknown = float(self.scores[ids].min()) - 10.0
-        self.hashes, self.tables = np.zeros(size + 1, np.uint64), []
-        for i, name in names.items():
-            h = 0
-            for c in _points(name).tolist():
-                h = (h * int(_BASE) + c) % 2**64
-            self.hashes[i] = h
-        rest = np.array(ids)
-        while len(rest):  # pieces that share a slot move to a further table
-            table = np.full(1 << 20, size, np.int32)
-            table[self._slot(self.hashes[rest], len(self.tables))] = rest
-            placed = table[self._slot(self.hashes[rest], len(self.tables))] == rest
-            self.tables.append(table)
-            rest = rest[~placed]
-
-    @staticmethod
-    def _slot(hashes: np.ndarray, table: int) -> np.ndarray:
-        return (hashes * (_SPREAD + np.uint64(2 * table))) >> np.uint64(44)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Piece id of each hashed string, or the number of pieces where there is none."""
-        none = len(self.bytes_of)
-        found = self.tables[0][self._slot(hashes, 0)]
-        rest = np.flatnonzero(found != none)
-        rest = rest[self.hashes[found[rest]] != hashes[rest]]
-        found[rest] = none
-        for t, table in enumerate(self.tables[1:], 1):  # only pieces that share a slot are in further tables
-            other = table[self._slot(hashes[rest], t)]
-            same = self.hashes[other] == hashes[rest]
-            found[rest[same]] = other[same]
-        return found
+                self.lengths[i] = len(piece)
+                self.pairs.update(map("".join, zip(piece, piece[1:], strict=False)))
+        self.longest = int(self.lengths.max())
 
+    def __reduce__(self):
+        return Vocabulary, (self.model,)
 
-class Lattice:
-    """Best segmentations of many short texts at once: ``best[start[i] + t]`` scores the first t characters of text i."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.processor.encode(texts, num_threads=1)
 
-    def __init__(self, vocabulary: Vocabulary, texts: list[str]):
-        self.vocabulary = v = vocabulary
-        self.sizes = np.array([len(t) for t in texts], np.int64)
-        self.start = np.cumsum(self.sizes + 1) - self.sizes - 1
-        # one more character after each text keeps characters and scores at the same places
-        self.points = points = _points("\0".join(texts) + "\0") if texts else np.zeros(0, np.uint64)
-        most = int(self.sizes.max(initial=0))
-        left = np.repeat(self.start + self.sizes, self.sizes + 1) - np.arange(len(points))
-        self.ids, h, at = [], points, np.arange(len(points))
-        for length in range(1, min(v.longest, most) + 1):
-            h = points if length == 1 else h[:-1] * _BASE + points[length - 1:]
-            at = at[left[at] >= length]  # strings that reach beyond their text are no pieces
-            ids = np.full(len(points), len(v.bytes_of), np.int32)
-            ids[at] = v.find(h[at])
-            self.ids.append(ids)
-        self.best = np.full(len(points), -np.inf)
-        self.best[self.start] = 0.0
-        self.taken = np.zeros(len(points), np.int8)
-        order = np.argsort(-self.sizes, kind="stable")
-        longer = np.searchsorted(-self.sizes[order], -np.arange(most + 1), side="right")
-        for t in range(1, most + 1):
-            at = self.start[order[:longer[t]]] + t
-            best, taken = np.full(len(at), -np.inf), np.zeros(len(at), np.int8)
-            for length in range(1, min(t, v.longest) + 1):
-                score = v.scores[self.ids[length - 1][at - length]]
-                if length == 1:
-                    score = np.where(score == -np.inf, v.unknown, score)
-                score = score + self.best[at - length]
-                better = score > best
-                best[better], taken[better] = score[better], length
-            self.best[at], self.taken[at] = best, taken
+    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
-    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts in a row, and the number of each text's."""
-        chosen = np.zeros(len(self.points), bool)
-        at = (self.start + self.sizes)[self.sizes > 0]
-        while len(at):
-            chosen[at] = True
-            at = at - self.taken[at]
-            at = at[self.taken[at] > 0]
-        ends = np.flatnonzero(chosen)
-        ids, lengths = np.zeros(len(ends), np.int32), self.taken[ends]
-        for length in np.unique(lengths):
-            own = lengths == length
-            ids[own] = self.ids[length - 1][ends[own] - length]
-        owner = np.searchsorted(self.start, ends, side="left") - 1
-        unknown = np.flatnonzero(ids == len(self.vocabulary.bytes_of))
-        if len(unknown):
-            raw = [chr(int(c) - 1).encode() for c in self.points[ends[unknown] - 1]]
-            repeat = np.ones(len(ids), np.int64)
-            repeat[unknown] = [len(r) for r in raw]
-            first = np.cumsum(repeat) - repeat
-            ids, owner = np.repeat(ids, repeat), np.repeat(owner, repeat)
-            where = np.repeat(first[unknown], repeat[unknown]) + np.concatenate([np.arange(len(r)) for r in raw])
-            ids[where] = self.vocabulary.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        return ids, np.bincount(owner, minlength=len(self.sizes))
+    def gap(self, text: str, places: range) -> int | None:
+        """First of ``places`` that no piece can cross, as none has the characters on both sides in a row."""
+        return next((i for i in places if text[i - 1:i + 1] not in self.pairs), None)
 
 
-def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """(max, +) product of transfer matrices, or of stacks of them."""
-    return (a[..., :, :, None] + b[..., None, :, :]).max(axis=-2)
+def border_pieces(v: Vocabulary, text: str, size: int) -> np.ndarray:
+    """Lengths of the first and last piece of ``text`` between possible piece ends near both ends of a part.
 
-
-def transfers(v: Vocabulary, text: str, cuts: list[int]) -> np.ndarray:
-    """Matrix of each part of ``text`` between neighbouring ``cuts``.
-
-    Entry (d, e) is the best score of the characters from d after the part's start to e after its
-    end.  States that reach beyond the text are impossible.
+    Cuts lie ``longest`` characters after the start of a part and of the next one, which starts at
+    ``size``.  Entry (a, e) is for the characters from a to e after the second cut; a last part
+    ends with the text, and only its entries (a, 0) count.
     """
     states = v.longest
-    starts = [(k, a + d) for k, a in enumerate(cuts[:-1]) for d in range(states) if a + d <= len(text)]
-    lattice = Lattice(v, [text[s:cuts[k + 1] + states - 1] for k, s in starts])
-    out = np.full((len(cuts) - 1, states, states), -np.inf)
-    for i, (k, s) in enumerate(starts):
-        for e in range(states):
-            if 0 <= (t := cuts[k + 1] + e - s) <= lattice.sizes[i]:
-                out[k, s - cuts[k], e] = lattice.best[lattice.start[i] + t]
+    ends = sorted({min(size + states + e, len(text)) for e in range(states)})
+    first = v.gap(text, range(states, ends[0]))
+    last = v.gap(text, range(ends[0] - 1, states - 1, -1))
+    out = np.zeros((states, states, 2), np.int32)
+    if first is not None and last is not None:  # what lies between does not matter
+        ids = v.encode([*(text[a:first] for a in range(states)), *(text[last:e] for e in ends)])
+        out[:, :, 0] = v.lengths[[i[0] for i in ids[:states]]][:, None]
+        out[:, :len(ends), 1] = v.lengths[[i[-1] for i in ids[states:]]]
+        return out
+    for a in range(states):
+        ids = v.encode([text[a:e] for e in ends])
+        out[a, :len(ends)] = v.lengths[[(i[0], i[-1]) for i in ids]]
     return out
 
 
-def cut_states(matrices: np.ndarray) -> list[int]:
-    """State at each cut after the first part, the last being zero, on a best way through all parts.
+def piece_ends(tables: np.ndarray) -> list[int]:
+    """For each part of a text after the first, how far from its start the piece across the cut ends.
 
-    Totals up to each part come from a doubling scan, since products combine in any order.
+    A piece across a cut must be both the last one of what is before and the first one of what follows.
     """
-    totals, step = matrices.copy(), 1
-    while step < len(totals):
-        totals[step:] = combine(totals[:-step], totals[step:])
-        step *= 2
-    states = [0]
-    for k in range(len(matrices) - 1, 0, -1):
-        states.append(int((totals[k - 1, 0] + matrices[k, :, states[-1]]).argmax()))
-    return states[::-1]
-
-
-def stretches(v: Vocabulary, text: str) -> list[str]:
-    """``text`` in short strings whose best segmentations make up its own."""
-    words = _WORD.findall(text) if v.words_close else [text]
-    if max(map(len, words), default=0) <= 2 * STRETCH:
-        return words
-    out = []
-    for word in words:
-        if len(word) <= 2 * STRETCH:
-            out.append(word)
-            continue
-        cuts = [*range(0, len(word) - STRETCH, STRETCH), len(word)]
-        ends = [c + s for c, s in zip(cuts[1:], cut_states(transfers(v, word, cuts)), strict=True)]
-        out += [word[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-    return out
-
-
-def encode(v: Vocabulary, texts: list[str]) -> list[np.ndarray]:
-    """Piece ids of each text (with ``SPACE`` for blanks); each distinct word is solved once."""
-    known: dict[str, int] = {}
-    words = [np.array([known.setdefault(w, len(known)) for w in stretches(v, t)], np.int64) for t in texts]
-    ids, counts = Lattice(v, list(known)).pieces()
-    first = np.cumsum(counts) - counts
-    out = []
-    for own in words:
-        n = counts[own]
-        out.append(ids[np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum())])
-    return out
-
-
-def decode(v: Vocabulary, ids: np.ndarray) -> str:
-    """Text of piece ids, with ``SPACE`` for blanks."""
-    return b"".join(map(v.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
-
-def part_transfers(v: Vocabulary, texts: list[str], sizes: list[int]) -> np.ndarray:
-    """Matrix of each whole part: a text is the part's ``size`` characters and what follows them.
-
-    Entries may miss an amount that is the same for the whole matrix, which favours no state.  So
-    between the first and the last word end near the borders nothing needs to be scored; a part
-    without word ends there multiplies out its stretches.
-    """
-    states = v.longest
-    out = np.full((len(texts), states, states), -np.inf)
-    strings, easy = [], []
-    for i, (text, size) in enumerate(zip(texts, sizes, strict=True)):
-        near = 8 * STRETCH
-        first = next((m.start() for m in _WORD.finditer(text, 0, near) if m.start() >= states), None)
-        last = max((m.start() for m in _WORD.finditer(text, max(size - near, 0), size) if m.start() > size - near),
-                   default=None)
-        if v.words_close and first is not None and last is not None and first <= last:
-            easy.append((i, size - last, min(states, len(text) - size + 1)))
-            strings += [*(text[d:first] for d in range(states)), text[last:size + states - 1]]
-            continue
-        cuts = [*range(0, max(size - STRETCH, 1), STRETCH), size]
-        matrices = transfers(v, text, cuts)
-        while len(matrices) > 1:
-            even = len(matrices) // 2 * 2
-            matrices = np.concatenate([combine(matrices[:even:2], matrices[1:even:2]), matrices[even:]])
-        out[i] = matrices[0]
-    lattice = Lattice(v, strings)
-    for n, (i, at, ends) in enumerate(easy):
-        rows = slice(n * (states + 1), n * (states + 1) + states)
-        before = lattice.best[lattice.start[rows] + lattice.sizes[rows]]
-        after = lattice.best[lattice.start[rows.stop] + at:][:ends]
-        out[i, :, :ends] = before[:, None] + after
-    return out
+    states = tables.shape[1]
+    after = np.arange(states)
+    length, ways = tables[0, 0, :, 1], []
+    for table in tables[1:]:
+        start = states + after - length
+        fits = (start < states)[:, None] & (table[start.clip(max=states - 1), :, 0] == length[:, None])
+        way = fits.argmax(axis=0)
+        length = np.where(fits.any(axis=0), table[start[way].clip(max=states - 1), after, 1], 0)
+        ways.append(way)
+    end, out = 0, []
+    for way in reversed(ways):
+        end = int(way[end])
+        out.append(states + end)
+    return out[::-1]
 
 
 def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> DataFrame:
     """Piece ids of every row of ``docs`` (``doc_id``, ``text``; others are ignored), a row per part of a text.
 
-    Parts are about ``part`` characters; ``part`` numbers them from 0, ``pieces`` are the ids, and
-    ``decoded`` says that the ids give back the part's characters exactly.  A blank is put
-    before the text, as the model expects; a null text is empty.  Repeated rows are repeated.
+    Parts are about ``part`` characters, at least two of the longest pieces; ``part`` numbers them from 0,
+    ``pieces`` are the ids, and ``decoded`` says that the ids give back the part's characters exactly.
+    All parts of a text together have the ids that the model gives the whole text.  A blank is put
+    before the text, as the model expects; a null or empty text has no ids.  Repeated rows are repeated.
     """
-    v = Vocabulary(model_path)
+    with open(model_path, "rb") as file:
+        v = Vocabulary(file.read())
     states = v.longest
-    text = F.concat(F.lit(SPACE), F.replace(F.coalesce("text", F.lit("")), F.lit(" "), F.lit(SPACE)))
+    part = max(part, 2 * states)
+    text = F.when(F.length("text") > 0, F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))).otherwise("")
+    # the last part is longer than what the part before it looks at
+    count = F.greatest(F.ceil((F.length("whole") - 2 * states) / part), F.lit(1)).cast("int")
     parts = (docs.select("doc_id", F.xxhash64("text").alias("tag"), text.alias("whole"))
-             .select("doc_id", "tag", "whole", F.length("whole").alias("n"),
-                     F.explode(F.sequence(F.lit(0), F.floor((F.length("whole") - 1) / part).cast("int"))).alias("part"))
-             .select("doc_id", "tag", "part", F.least(F.lit(part), F.col("n") - F.col("part") * part).alias("size"),
-                     (F.col("n") > part).alias("cut"),
-                     F.substring("whole", F.col("part") * part + 1, F.lit(part + states - 1)).alias("text")))
+             .select("doc_id", "tag", "whole", F.length("whole").alias("n"), count.alias("count"),
+                     F.explode(F.sequence(F.lit(0), count - 1)).alias("part"))
+             .select("doc_id", "tag", "part", (F.col("count") > 1).alias("cut"),
+                     F.when(F.col("part") < F.col("count") - 1, part).otherwise(F.col("n") - F.col("part") * part)
+                     .alias("size"),
+                     F.substring("whole", F.col("part") * part + 1, F.lit(part + 2 * states)).alias("text")))
 
-    @F.arrow_udf("array<double>")
-    def transfer(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-        found, lengths = [], sizes.to_pylist()
-        for a, b in chunks(lengths, CHUNK_CHARS):
-            found += part_transfers(v, texts[a:b].to_pylist(), lengths[a:b]).reshape(b - a, -1).tolist()
-        return pa.array(found, pa.list_(pa.float64()))
+    @F.arrow_udf("array<int>")
+    def borders(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array([border_pieces(v, t.as_py(), s.as_py()).ravel() for t, s in zip(texts, sizes, strict=True)],
+                        pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
-    def scan(matrices: pa.Array) -> pa.Array:
+    def scan(tables: pa.Array) -> pa.Array:
         found = []
-        for m in matrices:
-            stack = m.values.flatten().to_numpy(zero_copy_only=False).reshape(-1, states, states)
-            found.append([0, *cut_states(stack)])
+        for t in tables:
+            stack = t.values.flatten().to_numpy(zero_copy_only=False).reshape(-1, states, states, 2)
+            found.append([0, *piece_ends(stack), 0])
         return pa.array(found, pa.list_(pa.int32()))
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,18 +148,16 @@ def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> Data
                 rows = batch.slice(a, b - a)
                 texts = [t[enter:size + leave] for t, enter, size, leave in zip(*(
                     rows.column(c).to_pylist() for c in ("text", "enter", "size", "leave")), strict=True)]
-                ids = encode(v, texts)
-                same = [decode(v, i) == t for i, t in zip(ids, texts, strict=True)]
-                ends = np.cumsum([0, *map(len, ids)])
+                ids = v.encode(texts)
+                same = [v.decode(i) == t for i, t in zip(ids, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("part"),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                    [rows.column("doc_id"), rows.column("part"), pa.array(ids, pa.list_(pa.int32())),
                      pa.array(same, pa.bool_())], names=["doc_id", "part", "pieces", "decoded"])
 
     key = ["doc_id", "tag"]
     long = parts.where("cut")
-    # a long text has one small matrix for each of its parts
-    ways = (long.withColumn("m", transfer("text", "size")).groupBy(*key)
+    # a long text has one small table for each of its parts
+    ways = (long.withColumn("m", borders("text", "size")).groupBy(*key)
             .agg(F.sort_array(F.collect_set(F.struct("part", "m"))).alias("ms"))
             .select(*key, scan(F.transform("ms", lambda x: x["m"])).alias("states")))
     ways = ways.select(F.col("doc_id").alias("way_id"), F.col("tag").alias("way_tag"), "states")

@@ -2,8 +2,7 @@
 
 Every finished trial is written as its own small table under the search folder, so a
 restarted search skips finished trials and an interrupted one loses at most the
-trials in flight.  Trials run concurrently from a thread pool; each trial's fold fits
-are ordinary distributed Spark jobs.
+trials in flight.  Several trials and all their folds grow in the same passes over the rows.
 
 Two samplers:
 
@@ -18,18 +17,15 @@ Two samplers:
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml import Estimator
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickworth.operators.boosters import make_booster
-from clickworth.runtime import ensure_checkpoint_dir, finished_attempt, list_children, stored
+from clickworth.operators.boosters import Settings, fit_boosters, predictions
+from clickworth.runtime import finished_attempt, list_children, stored
 
 
 @dataclass(frozen=True)
@@ -127,31 +123,20 @@ def propose_adaptive(space: SearchSpace, history: list[tuple[dict, float]], rng:
     return out
 
 
-def cross_val_mse_of(train: DataFrame, estimator: Estimator, fold_col: str, folds: int,
-                     label: str = "session_value", prediction_col: str = "prediction",
-                     parallelism: int | None = None) -> tuple[float, list[float]]:
-    """Unweighted mean over folds of the MSE on fold f of ``estimator`` fit on the other folds.
+def cross_val_mse(train: DataFrame, features: Sequence[str], points: Sequence[dict], fold_col: str, folds: int,
+                  seed: int = 42, label: str = "session_value", null_as: float = -1.0) -> list[tuple[float, list[float]]]:
+    """For each point: the unweighted mean over folds of the MSE on fold f of a fit on the others, and the MSE per fold.
 
-    Works with any MLlib regressor.  The fold fits are independent Spark jobs and run
-    concurrently (``parallelism``, all folds by default).
+    All points and folds grow in the same passes over the rows.
     """
-    ensure_checkpoint_dir(train.sparkSession)
-    evaluator = RegressionEvaluator(labelCol=label, predictionCol=prediction_col, metricName="mse")
-
-    def one(f: int) -> float:
-        model = estimator.copy().fit(train.where(F.col(fold_col) != f))
-        return float(evaluator.evaluate(model.transform(train.where(F.col(fold_col) == f))))
-
-    with ThreadPoolExecutor(max_workers=parallelism or folds) as pool:
-        per_fold = list(pool.map(one, range(folds)))
-    return float(np.mean(per_fold)), per_fold
-
-
-def cross_val_mse(train: DataFrame, kind: str, params: dict, fold_col: str, folds: int,
-                  seed: int = 42, label: str = "session_value", parallelism: int | None = None) -> tuple[float, list[float]]:
-    """:func:`cross_val_mse_of` for one booster profile and one point of its search space."""
-    return cross_val_mse_of(train, make_booster(kind, params, seed, label_col=label), fold_col, folds, label,
-                            parallelism=parallelism)
+    fits = [(Settings(**p), f) for f in range(folds) for p in points]
+    models = fit_boosters(train, features, fits, label, fold=fold_col, null_as=null_as, seed=seed)
+    errors = []
+    for f in range(folds):
+        held_out = predictions(models[f * len(points):(f + 1) * len(points)], null_as)
+        rows = train.where((F.col(fold_col) == f) & F.col(label).isNotNull()).select(label, held_out.alias("p"))
+        errors.append(rows.agg(*[F.avg(F.pow(F.get("p", F.lit(i)) - F.col(label), 2)) for i in range(len(points))]).first())
+    return [(float(np.mean(per_fold)), list(per_fold)) for per_fold in zip(*errors, strict=True)]
 
 
 @dataclass
@@ -177,31 +162,33 @@ def _write_trial(spark: SparkSession, folder: str, trial: int, params: dict, cv:
     stored(spark, f"{folder}/trials/{trial:05d}", lambda: df.coalesce(1))
 
 
-def run_search(spark: SparkSession, train: DataFrame, space: SearchSpace, folder: str, fold_col: str = "cfold",
-               seed: int = 42, sampler: str = "random", parallelism: int = 2,
-               evaluate: Callable[[dict], tuple[float, list[float]]] | None = None) -> SearchResult:
-    """Run (or resume) the search and return every trial with the best one flagged."""
-    evaluate = evaluate or (lambda p: cross_val_mse(train, space.kind, p, fold_col, space.folds, seed))
+def run_search(spark: SparkSession, train: DataFrame, features: Sequence[str], space: SearchSpace, folder: str,
+               fold_col: str = "cfold", seed: int = 42, sampler: str = "random", together: int = 10,
+               evaluate: Callable[[list[dict]], list[tuple[float, list[float]]]] | None = None) -> SearchResult:
+    """Run (or resume) the search and return every trial with the best one flagged.
+
+    ``together`` trials advance in the same passes; the adaptive sampler proposes as many at once.
+    """
+    evaluate = evaluate or (lambda points: cross_val_mse(train, features, points, fold_col, space.folds, seed))
     finished = {t["trial"]: t for t in _read_trials(spark, folder)}
 
-    def run_one(i: int, params: dict) -> None:
-        cv, per_fold = evaluate(params)
-        _write_trial(spark, folder, i, params, cv, per_fold)
-        finished[i] = {"trial": i, "params": params, "cv_mse": cv}
+    def run(trials: list[tuple[int, dict]]) -> None:
+        for (i, params), (cv, per_fold) in zip(trials, evaluate([p for _, p in trials]), strict=True):
+            _write_trial(spark, folder, i, params, cv, per_fold)
+            finished[i] = {"trial": i, "params": params, "cv_mse": cv}
 
     if sampler == "random":
         todo = [(i, p) for i, p in enumerate(draw_trials(space, seed)) if i not in finished]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda ip: run_one(*ip), todo))
+        for start in range(0, len(todo), together):
+            run(todo[start:start + together])
     elif sampler == "adaptive":
         rng = np.random.default_rng(seed + len(finished))
         while len(finished) < space.trials:
             history = [(t["params"], t["cv_mse"]) for t in finished.values()]
             start = max(finished, default=-1) + 1
-            batch = min(parallelism, space.trials - len(finished))
-            points = propose_adaptive(space, history, rng, batch, startup=max(2, space.trials // 2))
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                list(pool.map(lambda ip: run_one(*ip), [(start + k, p) for k, p in enumerate(points)]))
+            batch = min(together, space.trials - len(finished))
+            points = propose_adaptive(space, history, rng, batch, startup=max(2, space.trials // 4))
+            run([(start + k, p) for k, p in enumerate(points)])
     else:
         raise ValueError(f"unknown sampler {sampler!r}")
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickworth.operators.linear import fit_ols
-from clickworth.operators.boosters import make_booster
-from clickworth.operators.tuning import FULL_V2, Param, SearchSpace, draw_trials, propose_adaptive, run_search
-from clickworth.operators.stacking import out_of_fold_predictions
+from clickworth.operators.boosters import Settings, fit_boosters
+from clickworth.operators.stacking import fit_stack
+from clickworth.operators.tuning import FULL_V2, Param, SearchSpace, cross_val_mse, draw_trials, propose_adaptive, run_search
 from clickworth.plans import modelling as M
 from clickworth.sources.events import EventTables
 
@@ -87,18 +87,13 @@ TINY = SearchSpace("leaf_limited", (Param("trees", 2, 3, True), Param("learning_
                                     Param("leaves", 4, 8, True), Param("depth", 2, 3, True)), trials=2)
 
 
-def test_leaf_cap_holds(tables):
-    model = make_booster("leaf_limited", {"trees": 3, "learning_rate": 0.05, "leaves": 9, "depth": 8}).fit(tables.train)
-    assert max((tree.numNodes + 1) // 2 for tree in model.trees) <= 9
-
-
 def test_fixed_booster_settings_are_in_range():
-    assert FULL_V2["leaf_limited"].contains(M.LEAF_LIMITED)
+    assert set(M.FIXED) == set(FULL_V2) and all(FULL_V2[kind].contains(p) for kind, p in M.FIXED.items())
 
 
-def test_fitted_booster_halves_the_error_of_the_mean(spark, tables, data_root):
-    params = {"trees": 25, "learning_rate": 0.3, "leaves": 30, "depth": 8}
-    predictions = M.fit_booster_predictions(spark, tables, "leaf_limited", params)
+@pytest.mark.parametrize("kind", list(M.FIXED))
+def test_fitted_booster_halves_the_error_of_the_mean(spark, tables, data_root, kind):
+    predictions = M.fit_booster_predictions(spark, tables, kind, {**M.FIXED[kind], "trees": 60})
     assert predictions.count() == tables.test.count()
     labels = EventTables(f"{data_root}/sf0.001").labels(spark)
     mean = tables.train.groupBy("user_session").agg(F.avg("session_value").alias("v")).agg(F.avg("v")).first()[0]
@@ -122,61 +117,62 @@ def test_adaptive_proposals_stay_in_range():
 def test_search_resumes_from_finished_trials(spark, tables, tmp_path):
     calls = []
 
-    def fake(params):
-        calls.append(params)
-        return 1.0 + params["learning_rate"], [1.0] * 5
+    def fake(points):
+        calls.extend(points)
+        return [(1.0 + p["learning_rate"], [1.0] * 5) for p in points]
 
     folder = str(tmp_path / "search")
-    first = run_search(spark, tables.train, TINY, folder, evaluate=fake)
-    again = run_search(spark, tables.train, TINY, folder, evaluate=fake)
+    first = run_search(spark, tables.train, tables.features, TINY, folder, evaluate=fake)
+    again = run_search(spark, tables.train, tables.features, TINY, folder, evaluate=fake)
     assert len(calls) == 2
     assert first.trials.count() == 2 and again.trials.where("is_best").count() == 1
 
 
-def test_booster_search_and_oof_properties(spark, tables, tmp_path):
-    res = run_search(spark, tables.train, TINY, str(tmp_path / "s"), fold_col="cfold")
-    rows = res.trials.collect()
-    assert len(rows) == 2 and all(math.isfinite(r["cv_mse"]) and r["cv_mse"] > 0 for r in rows)
-    best = {"leaf_limited": res.best}
-    oof = out_of_fold_predictions(spark, tables.train, best, str(tmp_path / "run")).toPandas()
-    assert len(oof) == tables.train.count()
-    assert not oof.duplicated(["user_session", "user_id"]).any()
-    assert np.isfinite(oof.leaf_limited_oof).all()
-    base = np.mean((oof.session_value - oof.session_value.mean()) ** 2)
-    assert np.mean((oof.session_value - oof.leaf_limited_oof) ** 2) < base
+def test_search_errors_are_those_of_separate_fits(spark, tables, tmp_path):
+    for sampler in ("random", "adaptive"):
+        found = run_search(spark, tables.train, tables.features, TINY, str(tmp_path / sampler), sampler=sampler)
+        rows = found.trials.collect()
+        assert len(rows) == 2 and [r.cv_mse for r in rows if r.is_best] == [min(r.cv_mse for r in rows)]
+    pdf = tables.train.toPandas()
+    x = pdf[tables.features].astype(float).fillna(-1.0).to_numpy()
+    errors = []
+    for f in range(5):
+        rest = tables.train.where(F.col("cfold") != f)
+        model = fit_boosters(rest, tables.features, [(Settings(**found.best), None)])[0]
+        held_out = (pdf.cfold == f).to_numpy()
+        errors.append(np.mean((model.predict(x[held_out]) - pdf.session_value[held_out]) ** 2))
+    # bins are taken from all folds in the search, so the fits are close but not the same
+    assert found.best_cv_mse == pytest.approx(np.mean(errors), rel=0.1)
+    again, per_fold = cross_val_mse(tables.train, tables.features, [found.best], "cfold", 5)[0]
+    assert again == pytest.approx(found.best_cv_mse, rel=1e-9) and math.isfinite(again) and len(per_fold) == 5
+
+
+def test_stack_predicts_every_row_without_its_fold(spark, tables, tmp_path):
+    settings = {"leaf_limited": {"trees": 8, "learning_rate": 0.3, "leaves": 8, "depth": 4},
+                "regularized": {"trees": 8, "learning_rate": 0.3, "depth": 3, "leaf_penalty": 0.5}}
+    stack = fit_stack(spark, tables.train, tables.features, settings, str(tmp_path / "run"))
+    oof = stack.oof.toPandas()
+    assert len(oof) == tables.train.count() and not oof.duplicated(["user_session", "user_id"]).any()
+    base = oof.session_value.var(ddof=0)
+    errors = [np.mean((oof.session_value - oof[c]) ** 2) for c in ("leaf_limited_oof", "regularized_oof")]
+    assert max(errors) < base
+    blended = stack.oof.select(stack.blended(["leaf_limited_oof", "regularized_oof"]).alias("p")).toPandas()["p"]
+    assert np.mean((oof.session_value - blended) ** 2) <= min(errors) + 1e-6
     # a fold's predictions do not depend on that fold's labels
     changed = tables.train.withColumn("session_value", F.when(F.col("hfold") == 0, F.lit(0.0))
                                       .otherwise(F.col("session_value")))
-    oof2 = out_of_fold_predictions(spark, changed, best, str(tmp_path / "run2")).toPandas()
-    a = oof[oof.fold == 0].set_index(["user_session", "user_id"]).leaf_limited_oof.sort_index()
-    b = oof2[oof2.fold == 0].set_index(["user_session", "user_id"]).leaf_limited_oof.sort_index()
-    assert np.allclose(a.to_numpy(), b.to_numpy())
-
-
-def test_cross_validation_plumbing_with_a_linear_model(spark, tables):
-    """The same folds, fits and unweighted fold mean as the normal-equation path, with MLlib's
-    unpenalised least squares standing in for a booster (full-rank features only)."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    from clickworth.operators.linear import fit_leave_one_fold_out, predict_by_fold
-    from clickworth.operators.tuning import cross_val_mse_of
-
-    feats = ["total_events", "view", "buy", "add_to_cart", "session_duration_sec"]
-    data = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep") \
-        .transform(tables.train.drop("features").na.fill(-1.0, subset=feats))
-    lr = LinearRegression(labelCol="session_value", solver="normal", regParam=0.0, standardization=False)
-    mean, per_fold = cross_val_mse_of(data, lr, "cfold", 5)
-    fits = fit_leave_one_fold_out(data, feats, "session_value", "cfold")
-    want = data.select("cfold", ((predict_by_fold(fits, "cfold") - F.col("session_value")) ** 2).alias("e")) \
-        .groupBy("cfold").agg(F.avg("e").alias("mse")).orderBy("cfold").collect()
-    assert per_fold == pytest.approx([r["mse"] for r in want], rel=1e-6)
-    assert mean == pytest.approx(np.mean([r["mse"] for r in want]), rel=1e-6)
-
-
-def test_booster_holdout_report(spark, tables, data_root):
+    other = fit_stack(spark, changed, tables.features, settings, str(tmp_path / "run2")).oof.toPandas()
+    a, b = (o[o.fold == 0].set_index(["user_session", "user_id"]).leaf_limited_oof.sort_index() for o in (oof, other))
+    assert np.array_equal(a.to_numpy(), b.to_numpy())
+
+
+def test_booster_stack_report(spark, tables, data_root):
     labels = EventTables(f"{data_root}/sf0.001").labels(spark)
-    rows = {r["model"]: r for r in M.booster_holdout_report(spark, tables, labels, {"leaf_limited": TINY}).collect()}
-    assert set(rows) == {"leaf_limited", "blend"}
+    settings = {kind: {**p, "trees": 10, "learning_rate": 0.2, "depth": 4} for kind, p in M.FIXED.items()}
+    rows = {r["model"]: r for r in M.booster_stack_report(spark, tables, labels, settings).collect()}
+    assert set(rows) == {*M.FIXED, "stack"} and rows["stack"].trees is None and rows["subsampled"].trees == 10
     scored = tables.test.select("user_session").distinct().join(labels, "user_session").count()
-    assert all(r["scored"] == scored and math.isfinite(r["mse"]) and r["mse"] > 0 for r in rows.values())
+    assert all(r.sessions == scored and r.holdout_mse > 0 and r.oof_mse >= rows["stack"].oof_mse for r in rows.values())
+    submission = M.stacked_submission(spark, tables, settings).toPandas()
+    assert len(submission) == tables.test.select("user_session").distinct().count()
+    assert (submission.session_value >= 0).all()

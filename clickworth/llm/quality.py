@@ -163,15 +163,16 @@ def rule_expression(rules: list[list[Condition]], measures: dict[str, Column]) -
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> list[list[Condition]]:
     """Learn the rules from at most ``max_labelled`` labelled documents, chosen by a hash of their id.
 
-    Labels whose ``quality`` is null, and labels of unknown documents, teach nothing.
+    Labels whose ``quality`` is null, and labels of unknown documents, teach nothing.  Of several texts
+    with one doc_id, the first in binary order counts.
     """
     chosen = (labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
     # the sample has at most max_labelled rows of two numbers
-    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality")
+             .agg(F.min("text").alias("text")))
     measured = known.select("doc_id", "quality", _statistics_column()("text").alias("s"))
-    rows = (measured.select("doc_id", (F.col("quality") == 0).alias("poor"), *features(F.col("s")).values())
-            .limit(2 * max_labelled).toPandas())
+    rows = measured.select("doc_id", (F.col("quality") == 0).alias("poor"), *features(F.col("s")).values()).toPandas()
     rows = rows.sort_values(list(rows.columns)[:2] + list(rows.columns)[2:], kind="stable")
     if rows.empty:
         return []

@@ -1,12 +1,12 @@
 """Exact top-k search by inner product with a uniform threshold in three phases.
 
-The dimensions are split into halves, so every score is a sum of two partial scores.
+1. Every block of candidates lists its best for each query by the first quarter of the dimensions.
+   The whole scores of what is listed give a cutoff that the k-th best score cannot lie below.
+2. The cutoffs go to all blocks with the queries.  A block adds up three quarters of the dimensions; the
+   rest can add no more than the product of both vectors' lengths there.
+3. The rest is computed only for the entries that can still reach the cutoff, and the best k remain.
 
-1. Each block of candidates lists its best by partial score for every query; their whole
-   scores give a cutoff that the k-th best score of the query cannot lie below.
-2. A candidate that reaches the cutoff has a half that reaches half of it, so each block
-   collects the entries whose partial score does, and skips all others.
-3. The rest of the score is added for the collected entries only, and the best k remain.
+Queries are copied to the blocks of candidates, so there are more tasks the more candidates there are.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickworth.runtime import reliable_checkpoint
 
-HALVES = 2
+LISTED = 8  # entries of a local list for each one wanted
 SCORES = "query_id bigint, vec_id bigint, score bigint"
 EXACT = 2.0**53
 
@@ -34,55 +34,57 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return out
 
 
-def partial_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
-    """Inner products over each half of the dimensions, exact as integers."""
+def comparable(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in one width, as floating point where that holds every sum of products exactly."""
     width = min(queries.shape[1], vectors.shape[1])
-    queries, vectors = queries[:, :width], vectors[:, :width]
     largest = np.abs(queries).max(initial=0) * float(np.abs(vectors).max(initial=0)) * width
-    cuts = np.array_split(np.arange(width), HALVES)
-    if largest < EXACT:  # floating point holds every sum exactly
-        return [(queries[:, c].astype(float) @ vectors[:, c].T.astype(float)) for c in cuts]
-    return [queries[:, c] @ vectors[:, c].T for c in cuts]
+    kind = np.float64 if largest < EXACT else np.int64
+    return queries[:, :width].astype(kind), vectors[:, :width].astype(kind)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each pair of a query block and a candidate block, as ids, partial scores and cutoffs."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-            ids, others = (row[n].to_numpy(zero_copy_only=False) for n in ("query_ids", "vec_ids"))
-            parts = partial_scores(_matrix(row["query_vectors"]), _matrix(row["vectors"]))
-            cutoffs = row["cutoffs"].to_numpy(zero_copy_only=False) if "cutoffs" in row else None
-            yield ids, others, parts, cutoffs
+def local_list(queries: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and whole score of the ``size`` vectors that score best on a quarter of the dimensions."""
+    quarter, n = -(-queries.shape[1] // 4), min(size, len(vectors))
+    first = queries[:, :quarter] @ vectors[:, :quarter].T
+    v = np.argpartition(-first, n - 1, axis=1)[:, :n]
+    scores = np.einsum("qd,qvd->qv", queries, vectors[v])
+    return np.repeat(np.arange(len(queries)), n), v.ravel(), scores.ravel()
 
 
-def _entries(ids: np.ndarray, others: np.ndarray, q: np.ndarray, v: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    keep = ids[q] != others[v]
-    return pa.RecordBatch.from_arrays([pa.array(ids[q[keep]], pa.int64()), pa.array(others[v[keep]], pa.int64()),
-                                       pa.array(score[keep].astype(np.int64))], names=["query_id", "vec_id", "score"])
+def rest_of_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return vectors @ query
 
 
-def _local_lists(k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, others, parts, _ in _pairs(batches):
-            n = min(k + 1, len(others))  # one more: the query itself may be among them
-            best = np.unique(np.concatenate([
-                (np.argpartition(-p, n - 1, axis=1)[:, :n] + np.arange(len(ids))[:, None] * len(others)).ravel()
-                for p in parts]))
-            q, v = np.divmod(best, len(others))
-            yield _entries(ids, others, q, v, sum(p[q, v] for p in parts))
-    return search
+def sufficient(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and score of all pairs that reach the query's cutoff."""
+    seen = 3 * queries.shape[1] // 4
+    scores = queries[:, :seen] @ vectors[:, :seen].T
+    others = np.ascontiguousarray(vectors[:, seen:])
+    lengths = np.linalg.norm(others.astype(float), axis=1) * (1 + 1e-9)  # above any rounding
+    found = []
+    for i, (query, cutoff) in enumerate(zip(queries[:, seen:], cutoffs, strict=True)):
+        v = np.flatnonzero(scores[i] + np.linalg.norm(query.astype(float)) * lengths >= cutoff)
+        score = scores[i, v] + rest_of_scores(query, others[v])
+        enough = score >= cutoff
+        found.append((np.full(enough.sum(), i), v[enough], score[enough]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, others, parts, cutoffs in _pairs(batches):
-        reach = parts[0] >= cutoffs[:, None] / HALVES
-        for p in parts[1:]:
-            reach |= p >= cutoffs[:, None] / HALVES
-        q, v = np.nonzero(reach)
-        score = sum(p[q, v] for p in parts)
-        enough = score >= cutoffs[q]
-        yield _entries(ids, others, q[enough], v[enough], score[enough])
+def _search(k: int | None):
+    """Local lists for ``k`` wanted entries or, without it, all entries that reach the cutoffs."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
+                ids, others, cutoffs = (row[n].to_numpy(zero_copy_only=False) for n in ("query_ids", "vec_ids", "cutoffs"))
+                queries, vectors = comparable(_matrix(row["query_vectors"]), _matrix(row["vectors"]))
+                # one more than wanted: the query itself may be among them
+                q, v, score = local_list(queries, vectors, LISTED * (k + 1)) if k else sufficient(queries, vectors, cutoffs)
+                keep = ids[q] != others[v]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[q[keep]], pa.int64()), pa.array(others[v[keep]], pa.int64()),
+                     pa.array(score[keep].astype(np.int64))], names=["query_id", "vec_id", "score"])
+    return search
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:
@@ -90,11 +92,10 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _blocks(vectors: DataFrame, rows: int, size: int, ids: str, values: str) -> DataFrame:
-    """Blocks of about ``size`` vectors, dealt by a hash of the id."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-rows // size)))).cast("int")
-    return vectors.groupBy(block.alias("block")).agg(F.collect_list(F.struct("vec_id", "v")).alias("r")).select(
-        "block", F.col("r.vec_id").alias(ids), F.col("r.v").alias(values))
+def _blocks(vectors: DataFrame, count: int) -> DataFrame:
+    """``count`` blocks of about equal size, dealt by a hash of the id, each a list ``r`` of rows."""
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    return vectors.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*vectors.columns)).alias("r"))
 
 
 def top_k(vectors: DataFrame, every: int = 50, k: int = 5, query_block: int = 1024, block: int = 4096) -> DataFrame:
@@ -113,24 +114,23 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, query_block: int = 10
                                 .select(F.col("vec_id").cast("bigint").alias("vec_id"), whole.alias("v"))
                                 .groupBy("vec_id").agg(F.max("v").alias("v")))
     asked = table.where(F.col("vec_id") % every == 0)
-    rows, n_queries = table.count(), asked.count()
-    queries = _blocks(asked, n_queries, query_block, "query_ids", "query_vectors")
-    # every block of candidates meets every block of queries
-    groups = max(1, -(-n_queries // query_block))
-    candidates = _blocks(table, rows, block, "vec_ids", "vectors").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-
-    lists = queries.join(candidates, "block").mapInArrow(_local_lists(k), SCORES)
+    count = max(1, -(-table.count() // block))
+    candidates = _blocks(table, count).select("block", F.col("r.vec_id").alias("vec_ids"), F.col("r.v").alias("vectors"))
+
+    def searched(queries: DataFrame, wanted: int | None) -> DataFrame:
+        """Every block of queries meets every block of candidates, where the candidates are."""
+        grouped = _blocks(queries, max(1, -(-asked.count() // query_block)))
+        copies = grouped.select(F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"),
+                                F.col("r.vec_id").alias("query_ids"), F.col("r.v").alias("query_vectors"),
+                                F.col("r.cutoff").alias("cutoffs"))
+        return candidates.join(copies, "block").mapInArrow(_search(wanted), SCORES)
+
+    lowest = F.lit(-(2**62))  # a query with fewer than k known scores has no cutoff
+    lists = searched(asked.withColumn("cutoff", lowest), k)
     cutoffs = _best(lists, k).groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n"))
-    lowest = -(2**62)  # a query with fewer than k known scores has no cutoff yet
     known = asked.join(cutoffs, F.col("vec_id") == F.col("query_id"), "left").select(
         "vec_id", "v", F.when(F.col("n") >= k, F.col("cutoff")).otherwise(lowest).alias("cutoff"))
-    cut = known.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "v", "cutoff")).alias("r")).select(
-        "block", F.col("r.vec_id").alias("query_ids"), F.col("r.v").alias("query_vectors"),
-        F.col("r.cutoff").alias("cutoffs"))
-    found = cut.join(candidates, "block").mapInArrow(_sufficient, SCORES)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    return _best(searched(known, None), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from clickworth.llm import topk
 from clickworth.llm.topk import top_k
 
 
@@ -36,3 +37,17 @@ def test_few_rows(spark):
     assert sorted(tuple(r) for r in top_k(table).collect()) == brute(rows, 50, 5)
     assert top_k(table.limit(0)).count() == 0
     assert top_k(table.limit(1)).count() == 0
+
+
+def test_the_cutoff_spares_most_of_the_work(monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = np.floor(rng.normal(size=(4000, 64)) * 256).astype(np.int64)
+    queries, vectors = topk.comparable(vectors[:50], vectors)
+    q, _, listed = topk.local_list(queries, vectors, 48)
+    cutoffs = np.sort(listed.reshape(50, -1), axis=1)[:, -6]
+    resolved, rest = [], topk.rest_of_scores
+    monkeypatch.setattr(topk, "rest_of_scores", lambda query, v: resolved.append(len(v)) or rest(query, v))
+    q, v, score = topk.sufficient(queries, vectors, cutoffs)
+    whole = queries @ vectors.T
+    assert {*zip(q.tolist(), v.tolist())} == {*map(tuple, np.argwhere(whole >= cutoffs[:, None]).tolist())}
+    assert np.array_equal(score, whole[q, v]) and sum(resolved) < 0.4 * whole.size

@@ -170,6 +170,25 @@ def encode_documents(docs: DataFrame, model_path: str, part: int = PART) -> Data
                                    "pieces array<int>, decoded boolean")
 
 
+def decode_documents(encoded: DataFrame, model_path: str, key: str = "doc_id") -> DataFrame:
+    """(``key``, ``text``) from the ``part`` and ``pieces`` of :func:`encode_documents`.
+
+    ``key`` must name one text; where doc_ids repeat, encode under a key of their own.  The parts are
+    joined as bytes, since a character may be spelt by several pieces.  The blank put before the text
+    goes, and a text without ids comes back empty.  ``SPACE`` itself comes back as a blank.
+    """
+    with open(model_path, "rb") as file:
+        v = Vocabulary(file.read())
+
+    def spell(pieces: pa.Array) -> pa.Array:
+        return pa.array([b"".join(map(v.bytes_of.__getitem__, ids or [])) for ids in pieces.to_pylist()], pa.binary())
+
+    spelt = encoded.select(key, "part", F.arrow_udf(spell, "binary")("pieces").alias("bytes"))
+    whole = F.aggregate(F.array_sort(F.collect_list(F.struct("part", "bytes"))), F.lit(b""), lambda a, x: F.concat(a, x["bytes"]))
+    text = F.replace(F.decode(whole, "UTF-8"), F.lit(SPACE), F.lit(" "))
+    return spelt.groupBy(key).agg(text.alias("text")).select(key, F.substring("text", 2, 2**31 - 1).alias("text"))
+
+
 def encode_documents_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode all documents; the model defaults to the 32k-piece file in the folder named by TOKENIZER_DIR."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from clickworth.llm.pieces import SPACE, Vocabulary, border_pieces, encode_documents, piece_ends
+from clickworth.llm.pieces import SPACE, Vocabulary, border_pieces, decode_documents, encode_documents, piece_ends
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -66,3 +66,12 @@ def test_documents_in_parts(spark, library):
             assert all(len(p) == copies and p[0] == p[-1] for p in parts[doc_id].values())
             assert sum((parts[doc_id][k][0] for k in range(len(parts[doc_id]))), []) == library.encode(text or "")
     assert encode_documents(docs.limit(0), MODEL).count() == 0
+
+
+def test_ids_decode_to_the_texts(spark):
+    texts = [*samples(), None, "", "a b" * 90, "a b" * 90, "🙂é日" * 60, "\U00013000" * 70]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for part in (50, 16_384):
+        got = {r.doc_id: r.text for r in decode_documents(encode_documents(docs, MODEL, part).repartition(5), MODEL).collect()}
+        assert got == {i: (t or "").replace(SPACE, " ") for i, t in enumerate(texts)}
+    assert decode_documents(encode_documents(docs.limit(0), MODEL), MODEL).count() == 0

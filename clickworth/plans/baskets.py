@@ -1,10 +1,11 @@
-"""Products bought in the same session: pair counts, confidence and lift."""
+"""Products bought in the same session, with confidence and lift, and carts left open."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickworth.functions.times import VALID_TS_SQL, valid_time
 from clickworth.sources.events import EventTables
 
 
@@ -51,3 +52,38 @@ FROM b JOIN h ha ON ha.p = product_a JOIN h hb ON hb.p = product_b"""
 def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same training session, with confidence and lift."""
     return products_bought_together(EventTables(data_dir).train(spark))
+
+
+def open_carts(events: DataFrame) -> DataFrame:
+    """Products that lie in each user's cart after the last event, with the time each was last added.
+
+    A cart belongs to the user, whatever the session.  Taking a product out or buying it empties its place,
+    in the same second too.  Rows without a user or a valid time are left out.
+    """
+    timed = events.select("user_id", "product_id", "event_type", valid_time("event_time").alias("ts")) \
+        .where("user_id is not null and ts is not null")
+
+    def latest(*types: str):
+        return F.max(F.when(F.col("event_type").isin(*types), F.col("ts")))
+
+    carts = (timed.where("product_id is not null").groupBy("user_id", "product_id")
+             .agg(latest("add_to_cart").alias("added_at"), latest("remove_from_cart", "buy").alias("gone_at"))
+             .where("added_at is not null and (gone_at is null or gone_at < added_at)"))
+    seen = timed.groupBy("user_id").agg(F.max("ts").alias("last_seen"))
+    return carts.join(seen, "user_id").select("user_id", "product_id", "added_at", "last_seen")
+
+
+OPEN_CARTS_SQL = f"""
+WITH e AS (SELECT *, {VALID_TS_SQL} AS ts FROM (SELECT event_time, event_type, product_id, user_id FROM train_events
+           UNION ALL SELECT event_time, event_type, product_id, user_id FROM test_events)),
+a AS (SELECT user_id, product_id, max(ts) AS added_at FROM e
+      WHERE event_type = 'add_to_cart' AND user_id IS NOT NULL AND product_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+SELECT user_id, product_id, added_at, (SELECT max(ts) FROM e WHERE e.user_id = a.user_id) AS last_seen FROM a
+WHERE NOT EXISTS (FROM e WHERE e.user_id = a.user_id AND e.product_id = a.product_id AND e.ts >= a.added_at
+                  AND e.event_type IN ('remove_from_cart', 'buy'))"""
+
+
+def open_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What still lies in each user's cart at the end of both logs."""
+    t = EventTables(data_dir)
+    return open_carts(t.train(spark).unionByName(t.test(spark), allowMissingColumns=True))

@@ -3,8 +3,8 @@
 A plain ``Window.partitionBy(group)`` puts every row of a group in one task.
 The log has groups that can hold a large share of all rows (a crawler user, its
 very long sessions), so these operators split each group into sub-groups with a
-*bucket* value that never decreases along the order (a prefix of the id, the
-hour of the time).  Rows are ordered inside each (group, bucket); a small table
+*bucket* value that never decreases along the order (the split points below an
+id, the hour of a time).  Rows are ordered inside each (group, bucket); a small table
 with one row per (group, bucket) then carries the last row / the row count of
 each bucket into the next one.  Results equal the plain window exactly.
 """
@@ -21,9 +21,19 @@ from clickworth.runtime import reliable_checkpoint
 _B = "_bucket"
 
 
-def id_prefix_bucket(col: str, length: int = 4) -> Column:
-    """Order-preserving bucket of a text id: its first ``length`` characters."""
-    return F.substring(F.col(col), 1, length)
+def with_id_bucket(df: DataFrame, group: str, col: str, name: str, rows: DataFrame, points: int = 1024) -> DataFrame:
+    """Add the order-preserving bucket ``name`` of a text id: the number of the group's split points up to it.
+
+    Split points are ids that ``rows`` holds for the group, at most about ``points`` in all, drawn by hash and so
+    evenly over the distinct (group, id) pairs: a group with a third of them gets a third of the points,
+    wherever its ids differ, and a small group mostly none.  ``rows`` may repeat pairs that ``df`` holds once.
+    """
+    total = rows.agg(F.greatest(F.count(F.lit(1)), F.lit(1))).scalar()
+    drawn = rows.where(F.pmod(F.xxhash64(group, col), total) < points).select(group, col).distinct()
+    # the number of points does not grow with the data: a bounded broadcast
+    limits = drawn.groupBy(group).agg(F.collect_list(col).alias("_limits"))
+    below = F.size(F.filter("_limits", lambda limit: limit <= F.col(col)))
+    return df.join(F.broadcast(limits), group, "left").select(*df.columns, F.greatest(below, F.lit(0)).alias(name))
 
 
 def hour_bucket(ntz_col: str) -> Column:

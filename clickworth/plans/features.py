@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from clickworth.functions.measures import EVENT_TYPES, log1p_floor
 from clickworth.operators.joins import skew_split_join
 from clickworth.operators.medians import exact_medians
-from clickworth.operators.ordered import id_prefix_bucket, lag_within_groups
+from clickworth.operators.ordered import lag_within_groups, with_id_bucket
 from clickworth.operators.profiles import LABEL, session_profile, user_profile
 from clickworth.runtime import new_folder, reliable_checkpoint
 from clickworth.sources.events import EventTables
@@ -65,11 +65,11 @@ def session_lag_by_id(events: DataFrame) -> DataFrame:
     is kept, even a null one.  Built from the events directly, so it needs only the
     (user, session) pairs and one mean per session.
     """
-    pairs = events.where(F.col("user_id").isNotNull() & F.col("user_session").isNotNull()) \
-        .select("user_id", "user_session").distinct()
+    known = events.where(F.col("user_id").isNotNull() & F.col("user_session").isNotNull()).select("user_id", "user_session")
+    pairs = with_id_bucket(known.distinct(), "user_id", "user_session", "part", known)
     values = events.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(F.avg(LABEL).alias(LABEL))
     lagged = lag_within_groups(pairs.join(values, "user_session"), ["user_id"], [F.col("user_session").asc()],
-                               F.struct("user_session"), [LABEL], id_prefix_bucket("user_session"))
+                               F.struct("user_session"), [LABEL], F.col("part"))
     return lagged.groupBy("user_session").agg(
         F.max_by(f"prev_{LABEL}", "user_id").alias("prev_session_value"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickworth.operators.ordered import (
-    contiguous_fold, global_positions, hour_bucket, id_prefix_bucket, lag_within_groups, rank_within_groups,
+    contiguous_fold, global_positions, hour_bucket, lag_within_groups, rank_within_groups, with_id_bucket,
 )
 
 
@@ -21,9 +21,14 @@ def _rows(n=3000, seed=7):
     return out
 
 
-def test_lag_by_id_prefix_equals_window(spark):
-    df = spark.createDataFrame(_rows(), "g string, k string, t string, v double").dropDuplicates(["g", "k"])
-    got = lag_within_groups(df, ["g"], [F.col("k").asc()], F.struct("k"), ["v", "k"], id_prefix_bucket("k", 1))
+def test_lag_by_id_equals_window_and_spreads_a_hot_group(spark):
+    """The ids differ only after a long common start."""
+    rows = spark.createDataFrame(_rows(), "g string, k string, t string, v double").withColumn("k", F.concat(F.lit("session:0000"), "k"))
+    df = rows.dropDuplicates(["g", "k"])
+    parted = with_id_bucket(df, "g", "k", "b", rows, points=100)
+    hot = parted.where("g = 'hot'").groupBy("b").count().agg(F.count("*").alias("parts"), F.max("count").alias("largest")).first()
+    assert hot["parts"] > 30 and hot["largest"] < 300
+    got = lag_within_groups(parted, ["g"], [F.col("k").asc()], F.struct("k"), ["v", "k"], F.col("b"))
     w = Window.partitionBy("g").orderBy("k")
     want = df.select("g", "k", F.lag("v").over(w).alias("prev_v"), F.lag("k").over(w).alias("prev_k"))
     a = sorted(tuple(r) for r in got.select("g", "k", "prev_v", "prev_k").collect())

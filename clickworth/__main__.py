@@ -13,14 +13,14 @@ import argparse
 import sys
 
 from clickworth.plans import (
-    activity, baskets, cleaning, features, folds, history, modelling, profiles, quality, scoring, sequences, submission,
-    summaries, validation,
+    activity, baskets, cleaning, features, folds, history, modelling, profiles, quality, restoration, scoring, sequences,
+    submission, summaries, validation,
 )
 from clickworth.runtime import build_session
 from clickworth.streaming import profiles as streaming, scores
 
-MODULES = (profiles, features, activity, baskets, history, quality, cleaning, sequences, folds, summaries, submission,
-           modelling, validation, scoring, streaming, scores)
+MODULES = (profiles, features, activity, baskets, history, quality, cleaning, restoration, sequences, folds, summaries,
+           submission, modelling, validation, scoring, streaming, scores)
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ from clickworth.__main__ import jobs, main
 def test_jobs_are_discovered():
     found = jobs()
     for name in ("session_profile", "daily_activity", "event_log_quality_report", "three_model_stack_submission",
-                 "stream_session_features", "session_feature_upsert", "fitted_booster_stack"):
+                 "stream_session_features", "session_feature_upsert", "fitted_booster_stack", "restored_event_log"):
         assert callable(found[name])
     assert not any(name.startswith("_") for name in found)
 

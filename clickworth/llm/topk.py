@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +26,13 @@ SCORES = "query_id bigint, vec_id bigint, score bigint"
 EXACT = 2.0**53
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Rows of integers of one width; a shorter vector ends in zeros."""
-    lists = vectors.to_pylist()
-    out = np.zeros((len(lists), max(map(len, lists), default=0)), np.int64)
-    for row, values in zip(out, lists, strict=True):
-        row[:len(values)] = values
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Rows of integers of one width, in the smallest type that holds them; a shorter vector ends in zeros."""
+    lists = vectors.combine_chunks()
+    lengths, values = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
+    kind = np.promote_types(np.min_scalar_type(values.min(initial=0)), np.min_scalar_type(-values.max(initial=0) - 1))
+    out = np.zeros((len(lists), lengths.max(initial=0)), kind)
+    out[np.arange(out.shape[1]) < lengths[:, None]] = values
     return out
 
 
@@ -70,17 +72,31 @@ def sufficient(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray) ->
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _search(k: int | None):
-    """Local lists for ``k`` wanted entries or, without it, all entries that reach the cutoffs."""
+def best_of_each(q: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best entries of each query, equal scores by id."""
+    order = np.lexsort((ids, -scores, q))
+    q = q[order]
+    return order[np.arange(len(q)) - np.searchsorted(q, q) < k]
+
+
+def _unpacked(row: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(row[f"{side}_ids"], np.int64)
+    return ids, np.frombuffer(row[f"{side}_vectors"], row[f"{side}_kind"]).reshape(len(ids), -1)
+
+
+def _search(k: int, listing: bool):
+    """Each block's ``k`` best for every query: of the local lists or, without ``listing``, of all that reach the cutoffs."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i].values for name in batch.schema.names if name != "block"}
-                ids, others, cutoffs = (row[n].to_numpy(zero_copy_only=False) for n in ("query_ids", "vec_ids", "cutoffs"))
-                queries, vectors = comparable(_matrix(row["query_vectors"]), _matrix(row["vectors"]))
+                row = {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+                (ids, queries), (others, vectors) = _unpacked(row, "query"), _unpacked(row, "vec")
+                queries, vectors = comparable(queries, vectors)
                 # one more than wanted: the query itself may be among them
-                q, v, score = local_list(queries, vectors, LISTED * (k + 1)) if k else sufficient(queries, vectors, cutoffs)
-                keep = ids[q] != others[v]
+                q, v, score = (local_list(queries, vectors, LISTED * (k + 1)) if listing else
+                               sufficient(queries, vectors, np.frombuffer(row["query_cutoffs"], np.int64)))
+                keep = np.flatnonzero(ids[q] != others[v])
+                keep = keep[best_of_each(q[keep], others[v[keep]], score[keep], k)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[q[keep]], pa.int64()), pa.array(others[v[keep]], pa.int64()),
                      pa.array(score[keep].astype(np.int64))], names=["query_id", "vec_id", "score"])
@@ -92,10 +108,17 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _blocks(vectors: DataFrame, count: int) -> DataFrame:
-    """``count`` blocks of about equal size, dealt by a hash of the id, each a list ``r`` of rows."""
+def _blocks(vectors: DataFrame, count: int, side: str) -> DataFrame:
+    """``count`` blocks of about equal size, dealt by a hash of the id, each one row of packed numbers."""
+    def pack(rows: pa.Table) -> pa.Table:
+        matrix = _matrix(rows["v"])
+        ids, cutoffs = (rows[n].to_numpy().astype(np.int64).tobytes() for n in ("vec_id", "cutoff"))
+        return pa.table({"block": rows["block"][:1], f"{side}_ids": [ids], f"{side}_vectors": [matrix.tobytes()],
+                         f"{side}_kind": [matrix.dtype.str], f"{side}_cutoffs": [cutoffs]})
+
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    return vectors.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*vectors.columns)).alias("r"))
+    return vectors.withColumn("block", block).groupBy("block").applyInArrow(
+        pack, f"block int, {side}_ids binary, {side}_vectors binary, {side}_kind string, {side}_cutoffs binary")
 
 
 def top_k(vectors: DataFrame, every: int = 50, k: int = 5, query_block: int = 1024, block: int = 4096) -> DataFrame:
@@ -113,24 +136,22 @@ def top_k(vectors: DataFrame, every: int = 50, k: int = 5, query_block: int = 10
     table = reliable_checkpoint(vectors.where(F.coalesce(usable, F.lit(False)))
                                 .select(F.col("vec_id").cast("bigint").alias("vec_id"), whole.alias("v"))
                                 .groupBy("vec_id").agg(F.max("v").alias("v")))
+    lowest = F.lit(-(2**62))  # a query with fewer than k known scores has no cutoff
+    table = table.withColumn("cutoff", lowest)
     asked = table.where(F.col("vec_id") % every == 0)
-    count = max(1, -(-table.count() // block))
-    candidates = _blocks(table, count).select("block", F.col("r.vec_id").alias("vec_ids"), F.col("r.v").alias("vectors"))
+    count, query_count = (max(1, -(-rows.count() // size)) for rows, size in ((table, block), (asked, query_block)))
+    candidates = reliable_checkpoint(_blocks(table, count, "vec").drop("vec_cutoffs"))
 
-    def searched(queries: DataFrame, wanted: int | None) -> DataFrame:
+    def searched(queries: DataFrame, listing: bool) -> DataFrame:
         """Every block of queries meets every block of candidates, where the candidates are."""
-        grouped = _blocks(queries, max(1, -(-asked.count() // query_block)))
-        copies = grouped.select(F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"),
-                                F.col("r.vec_id").alias("query_ids"), F.col("r.v").alias("query_vectors"),
-                                F.col("r.cutoff").alias("cutoffs"))
-        return candidates.join(copies, "block").mapInArrow(_search(wanted), SCORES)
+        copies = _blocks(queries, query_count, "query").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        # the copies are far larger than what they are made of: a join chosen by that size would broadcast them
+        return candidates.hint("merge").join(copies, "block").mapInArrow(_search(k, listing), SCORES)
 
-    lowest = F.lit(-(2**62))  # a query with fewer than k known scores has no cutoff
-    lists = searched(asked.withColumn("cutoff", lowest), k)
-    cutoffs = _best(lists, k).groupBy("query_id").agg(F.min("score").alias("cutoff"), F.count("*").alias("n"))
+    cutoffs = _best(searched(asked, True), k).groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
     known = asked.join(cutoffs, F.col("vec_id") == F.col("query_id"), "left").select(
-        "vec_id", "v", F.when(F.col("n") >= k, F.col("cutoff")).otherwise(lowest).alias("cutoff"))
-    return _best(searched(known, None), k).select("query_id", "rank", "vec_id", "score")
+        "vec_id", "v", F.when(F.col("n") >= k, F.col("least")).otherwise(lowest).alias("cutoff"))
+    return _best(searched(known, False), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:

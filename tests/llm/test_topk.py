@@ -51,3 +51,16 @@ def test_the_cutoff_spares_most_of_the_work(monkeypatch):
     whole = queries @ vectors.T
     assert {*zip(q.tolist(), v.tolist())} == {*map(tuple, np.argwhere(whole >= cutoffs[:, None]).tolist())}
     assert np.array_equal(score, whole[q, v]) and sum(resolved) < 0.4 * whole.size
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(200)]
+    found = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=2, block=10)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan and "BroadcastHashJoin [block" not in plan
+
+
+def test_a_block_passes_on_no_more_than_the_wanted_entries():
+    q, ids, scores = (np.array(x) for x in ([1, 0, 1, 1, 0], [5, 9, 4, 3, 2], [7, 1, 7, 8, 1]))
+    assert topk.best_of_each(q, ids, scores, 2).tolist() == [4, 1, 3, 2]

@@ -43,17 +43,14 @@ def _user_columns(event_types: Sequence[str]) -> list[str]:
 def session_features_v1(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Session profile fanned out to each (session, user) pair, with that user's activity.
 
-    The pairs come from their own distinct aggregate and join the profile by session; both
-    aggregates stay hash-based (a set of users collected inside the profile aggregate would
-    force a sort-based aggregate).  User features join through :func:`skew_split_join`, so
-    a user owning a large share of all sessions is joined map-side, not in one task.
+    The pairs come with the profile, from the same shuffle of the events by session.  User features join
+    through :func:`skew_split_join`, so a user owning a large share of all sessions is joined map-side, not in one task.
     """
-    prof = session_profile(events, event_types)
-    pairs = events.where(F.col("user_session").isNotNull()).select("user_session", "user_id").distinct()
+    prof = session_profile(events, event_types, per_user=True)
     # user_sessions is exactly the number of (session, user) rows each user will meet
     users_df = user_profile(events, event_types).select("user_id", "user_sessions", *_user_columns(event_types))
-    out = skew_split_join(pairs.join(prof, "user_session"), users_df, "user_id", "user_sessions", "left")
-    session_cols = [c for c in prof.columns if c != "user_session"]
+    out = skew_split_join(prof, users_df, "user_id", "user_sessions", "left")
+    session_cols = [c for c in prof.columns if c not in KEY_COLUMNS]
     return out.select("user_session", "user_id", *session_cols, *_user_columns(event_types))
 
 

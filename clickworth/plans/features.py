@@ -43,15 +43,22 @@ def _user_columns(event_types: Sequence[str]) -> list[str]:
 def session_features_v1(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Session profile fanned out to each (session, user) pair, with that user's activity.
 
-    The pairs come with the profile, from the same shuffle of the events by session.  User features join
-    through :func:`skew_split_join`, so a user owning a large share of all sessions is joined map-side, not in one task.
+    The pairs come with the profile, from the same shuffle of the events by session.
+    """
+    return _with_user_columns(session_profile(events, event_types, per_user=True), events, event_types)
+
+
+def _with_user_columns(rows: DataFrame, events: DataFrame, event_types: Sequence[str], last: Sequence[str] = ()) -> DataFrame:
+    """Feature rows with the activity of their user, followed by the columns ``last`` of ``rows``.
+
+    User features join through :func:`skew_split_join`, so a user owning a large share of all sessions is joined
+    map-side, not in one task.
     """
-    prof = session_profile(events, event_types, per_user=True)
     # user_sessions is exactly the number of (session, user) rows each user will meet
     users_df = user_profile(events, event_types).select("user_id", "user_sessions", *_user_columns(event_types))
-    out = skew_split_join(prof, users_df, "user_id", "user_sessions", "left")
-    session_cols = [c for c in prof.columns if c not in KEY_COLUMNS]
-    return out.select("user_session", "user_id", *session_cols, *_user_columns(event_types))
+    session_cols = [c for c in rows.columns if c not in (*KEY_COLUMNS, *last)]
+    return skew_split_join(rows, users_df, "user_id", "user_sessions", "left").select(
+        *KEY_COLUMNS, *session_cols, *_user_columns(event_types), *last)
 
 
 def session_lag_by_id(events: DataFrame) -> DataFrame:
@@ -73,10 +80,11 @@ def session_lag_by_id(events: DataFrame) -> DataFrame:
 
 def session_features_v2(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """v1 plus ``prev_session_value`` (null everywhere on an unlabelled log)."""
-    rows = session_features_v1(events, event_types)
-    if LABEL not in rows.columns:
-        return rows.withColumn("prev_session_value", F.lit(None).cast("double"))
-    return rows.join(session_lag_by_id(events), "user_session", "left").select(*rows.columns, "prev_session_value")
+    if LABEL not in events.columns:
+        return session_features_v1(events, event_types).withColumn("prev_session_value", F.lit(None).cast("double"))
+    # joined while the rows still lie by session, before they are shuffled by user
+    rows = session_profile(events, event_types, per_user=True).join(session_lag_by_id(events), "user_session", "left")
+    return _with_user_columns(rows, events, event_types, last=["prev_session_value"])
 
 
 def test_session_features(events: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:

@@ -415,7 +415,9 @@ def write_event_log(spark: SparkSession, data_dir: str, out_path: str) -> dict[s
     whose event time is not a valid time.  Returns the counts.
     """
     (_, train), (_, test) = _both(spark, data_dir)
-    event_log(train, test).write.partitionBy("split").parquet(f"{out_path}/events")
+    events = event_log(train, test)
+    for split in ("train", "test"):  # each as it is read; writing both folders at once would sort the rows of every task
+        events.where(F.col("split") == split).drop("split").write.parquet(f"{out_path}/events/split={split}")
     counts = spark.read.parquet(f"{out_path}/events").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("event_ts").isNull()).alias("unparseable_times"))
     counts.write.parquet(f"{out_path}/counts")

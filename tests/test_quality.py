@@ -24,3 +24,9 @@ def test_event_log_load_keeps_every_row(spark, data_dir, tmp_path):
                         data_dir)["n"][0]
     assert counts["rows"] == want
     assert counts["unparseable_times"] > 0
+
+
+def test_each_log_is_written_on_its_own(spark, data_root, tmp_path):
+    """One write of both would have to sort every task's rows by log first."""
+    Q.write_event_log(spark, f"{data_root}/sf0.001", str(tmp_path / "log"))
+    assert all((tmp_path / "log" / "events" / f"split={split}" / "_SUCCESS").exists() for split in ("train", "test"))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from clickworth.plans import activity, profiles, quality, sequences
+from clickworth.plans import activity, cleaning, profiles, quality, sequences
+from clickworth.sources.events import EventTables
 
 JOBS = [profiles.session_profile_job, profiles.user_profile_job, profiles.session_features_v2_job,
         profiles.test_session_features_job, sequences.prev_session_value_by_time_job,
@@ -50,3 +51,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "PushedFilters: [IsNotNull(user_id)]" in scan
     assert "event_time" not in scan.split("ReadSchema:")[1] and "session_value" not in scan.split("ReadSchema:")[1]
+
+
+def test_copies_of_rows_are_counted_after_the_shuffle(spark, data_root):
+    """Grouping rows that hardly ever repeat before they are shuffled would keep a whole task of them in memory."""
+    log = EventTables(f"{data_root}/sf0.001")
+    assert "Aggregate" not in _plan(cleaning.clean_event_log(log.train(spark), log.test(spark)))
+
+
+def test_row_copies_counts_nulls_as_equal(spark):
+    rows = [("t", None, "p", 1.0), ("t", None, "p", 1.0), ("t", None, "p", None), (None, None, None, None), (None,) * 4]
+    log = spark.createDataFrame(rows, "event_time string, user_session string, product_id string, session_value double")
+    assert sorted(map(str, quality.row_copies(log).collect())) == sorted(
+        f"Row(event_time={t!r}, user_session=None, product_id={p!r}, session_value={v}, copies={n})"
+        for t, p, v, n in (("t", "p", 1.0, 2), ("t", "p", None, 1), (None, None, None, 2)))

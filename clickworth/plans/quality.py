@@ -342,15 +342,14 @@ def event_log_quality_report(sources: list[tuple[str, DataFrame]]) -> DataFrame:
             "invalid_time": F.count_if(F.col("event_time").isNotNull() & valid_time_ntz("event_time").isNull()),
             "unknown_type": F.count_if(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*EVENT_TYPES)),
         }
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.sum(F.col("n") - 1).alias("repeated_rows"))
+        distinct_rows = row_copies(df.select(*cols)).agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
+        # a second distinct count would copy every row
         per_session = df.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
-            F.count_distinct("user_id").alias("u"),
-            *([F.count_distinct(LABEL).alias("l")] if labelled else []))
+            F.count_distinct("user_id").alias("u"), *([(F.min(LABEL) < F.max(LABEL)).alias("l")] if labelled else []))
         session_measures = {"sessions": F.count(F.lit(1)),
                             "multi_user_sessions": F.count_if(F.col("u") >= 2)}
         if labelled:
-            session_measures["label_mismatch_sessions"] = F.count_if(F.col("l") >= 2)
+            session_measures["label_mismatch_sessions"] = F.count_if("l")
         for frame, measures in ((df, row_measures), (per_session, session_measures)):
             one = frame.agg(*[e.alias(k) for k, e in measures.items()])
             parts.append(_long(one, name, list(measures)))

@@ -59,6 +59,11 @@ def test_copies_of_rows_are_counted_after_the_shuffle(spark, data_root):
     assert "Aggregate" not in _plan(cleaning.clean_event_log(log.train(spark), log.test(spark)))
 
 
+def test_quality_report_copies_no_rows(spark, data_root):
+    log = EventTables(f"{data_root}/sf0.001")
+    assert "Expand" not in _plan(quality.event_log_quality_report([("train_events", log.train(spark))]))
+
+
 def test_row_copies_counts_nulls_as_equal(spark):
     rows = [("t", None, "p", 1.0), ("t", None, "p", 1.0), ("t", None, "p", None), (None, None, None, None), (None,) * 4]
     log = spark.createDataFrame(rows, "event_time string, user_session string, product_id string, session_value double")
